@@ -208,15 +208,18 @@ def _calendar_averages_with_history(new_rows: DataFrame, served: DataFrame, mark
     return trailing_averages(combined, calendar_days=True).where(F.col("_new")).drop("_new")
 
 
-def refresh_with_lookback(spark: SparkSession, landings: DataFrame, tickers: DataFrame, table: ServingTable,
-                          settings: RefreshSettings, run_dir: str) -> DataFrame:
-    """Corrected daily job: per-symbol marks, averages that see stored history,
-    stored keys never rewritten, unusable landings quarantined.
-
-    A symbol is loaded when 1 <= today - its mark <= max_days and at least one
-    usable landing was fetched after its mark (by ``as_of``); a symbol whose
-    vendor is failing is therefore left for a later run instead of being
-    stored as days without trading.  Returns the appended rows.
+def lookback_rows(spark: SparkSession, landings: DataFrame, tickers: DataFrame, served: DataFrame,
+                  settings: RefreshSettings, run_dir: str) -> DataFrame:
+    """Rows the corrected daily job adds on top of ``served``, in serving form.
+
+    A symbol tracked on today is loaded when 1 <= today - its mark <= max_days
+    and at least one usable landing was fetched after its mark (by as_of); a
+    symbol whose vendor is failing is left for a later run instead of being
+    stored as days without trading.  Days after the symbol's own mark are not
+    stored by definition, so no stored key is rewritten.  Averages are over
+    calendar days and read stored closes before the mark.  Unusable landings
+    are written to ``rejected_landings`` and rows breaking a serving rule to
+    ``rejected`` in the run folder.
     """
     run = RunFolders(run_dir)
     today = settings.today
@@ -225,7 +228,6 @@ def refresh_with_lookback(spark: SparkSession, landings: DataFrame, tickers: Dat
     facts.where(~F.col("usable")).select("landing_id", "symbol", "fetched_at", "reason") \
         .dropDuplicates(["landing_id"]).write.mode("overwrite").parquet(run.rejected_landings)
 
-    served = table.read()
     marks = universe_symbols(tickers, today).join(symbol_marks(served), "symbol", "left").select(
         "symbol", F.coalesce("stored_mark", F.lit(settings.default_mark)).alias("mark")
     )
@@ -244,7 +246,20 @@ def refresh_with_lookback(spark: SparkSession, landings: DataFrame, tickers: Dat
     checked = broken_rules(averaged, check_repeats=False)
     checked.where(F.size("rules") > 0).select("date", "symbol", F.explode("rules").alias("rule")) \
         .write.mode("overwrite").parquet(run.rejected)
-    serving_form(checked.where(F.size("rules") == 0)).write.mode("overwrite").parquet(run.appended)
+    return serving_form(checked.where(F.size("rules") == 0))
+
+
+def refresh_with_lookback(spark: SparkSession, landings: DataFrame, tickers: DataFrame, table: ServingTable,
+                          settings: RefreshSettings, run_dir: str) -> DataFrame:
+    """Corrected daily job: per-symbol marks, averages that see stored history,
+    stored keys never rewritten, unusable landings quarantined.
+
+    The rows are staged in the run folder, then appended with each symbol's
+    rows in one task.  Returns the appended rows.
+    """
+    run = RunFolders(run_dir)
+    lookback_rows(spark, landings, tickers, table.read(), settings, run_dir) \
+        .write.mode("overwrite").parquet(run.appended)
     appended = spark.read.schema(SERVED_SCHEMA).parquet(run.appended)
     table.append(appended)
     return appended

@@ -323,7 +323,7 @@ def daily_refresh_with_lookback(spark: SparkSession, tables_dir: str) -> DataFra
     run_dir = new_run_dir(spark, "daily_refresh_with_lookback")
     table = _serving_copy(spark, tables_dir, run_dir)
     return etl.refresh_with_lookback(spark, read_landings(spark, tables_dir), read_tickers(spark, tables_dir),
-                                     table, _settings(default_mark=FIRST_LOAD_MARK), child(run_dir, "run"))
+                                     table, _settings(), child(run_dir, "run"))
 
 
 def first_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
