@@ -17,10 +17,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return child(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one task per core.
+
+    Landing bodies compress about fifty-fold, so a table that is small on disk
+    can be a single split holding most of the parsing work.  When a scan has
+    fewer splits than the session has cores, its rows are dealt round-robin
+    over the cores; a scan of a large table already has more splits than
+    cores and is left as it is, so its bodies are never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed vendor responses (``quote_payloads``)."""
+    """Landed vendor responses (``quote_payloads``), spread over the cores."""
     pin_utc(spark)
-    return spark.read.schema(LANDING_SCHEMA).parquet(table_path(tables_dir, "quote_payloads"))
+    return spread(spark.read.schema(LANDING_SCHEMA).parquet(table_path(tables_dir, "quote_payloads")))
 
 
 def read_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
