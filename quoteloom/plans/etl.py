@@ -141,7 +141,8 @@ def load_new_batch(spark: SparkSession, table: ServingTable, enriched: DataFrame
 
     Rows breaking a serving rule (NULL key, symbol over 10 characters, key
     repeated in the batch) are written to the rejects folder with their rules
-    instead.  Stored keys are not checked, as the reference does not.
+    instead.  The gate compares newest dates only, so stored keys are not
+    checked here; ``refresh_with_lookback`` never rewrites a stored key.
     Returns the appended rows as written.
     """
     batch_max, n = enriched.agg(F.max("date"), F.count(F.lit(1))).first()
@@ -403,7 +404,7 @@ def monthly_backfill(spark: SparkSession, landings: DataFrame, tickers: DataFram
     return table.read()
 
 
-def reference_batch_keys(served: DataFrame, appended: DataFrame) -> DataFrame:
+def stored_and_batch_keys(served: DataFrame, appended: DataFrame) -> DataFrame:
     """Stored rows plus a batch's appended rows, keys only, repeats kept."""
     return served.select("date", "symbol").unionByName(appended.select("date", "symbol"))
 

@@ -315,7 +315,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys repeated once the daily job's batch is appended to the stored rows."""
     appended = daily_refresh(spark, tables_dir)
-    rows = etl.reference_batch_keys(read_served(spark, tables_dir), appended)
+    rows = etl.stored_and_batch_keys(read_served(spark, tables_dir), appended)
     return served_ops.duplicate_keys(rows)
 
 
