@@ -8,11 +8,12 @@ with these statements on small tables.  Parquet instants load as TIMESTAMPTZ;
 """
 
 # Every landing row judged: usable or the first reason that applies.
-_JUDGED = r"""
+_JUDGED_TEMPLATE = r"""
 judged_raw AS (
   SELECT landing_id, symbol, fetched_at, landed_at, http_status, output_size, body,
          CASE WHEN json_valid(body) THEN body END AS valid_json
   FROM quote_payloads
+  WHERE {landings_filter}
 ),
 judged_obj AS (
   SELECT *, coalesce(json_type(valid_json) = 'OBJECT', false) AS is_object,
@@ -39,9 +40,10 @@ judged AS (
          END AS reason
   FROM judged_series
 )"""
+_JUDGED = _JUDGED_TEMPLATE.format(landings_filter="true")
 
 # Typed bars of usable landings, one row per landing and valid date key.
-_PAYLOAD_BARS = _JUDGED + r""",
+_PAYLOAD_BARS_TAIL = r""",
 usable_landings AS (
   SELECT DISTINCT landing_id, symbol, fetched_at, series FROM judged WHERE reason IS NULL
 ),
@@ -60,15 +62,17 @@ payload_bars AS (
   FROM entries
   WHERE regexp_full_match(e.key, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(e.key, '%Y-%m-%d') IS NOT NULL
 )"""
+_PAYLOAD_BARS = _JUDGED + _PAYLOAD_BARS_TAIL
 
 # The latest vendor bar per (symbol, date), no as_of limit.
-_LATEST = _PAYLOAD_BARS + r""",
+_LATEST_TAIL = r""",
 latest AS (
   SELECT symbol, date, landing_id, fetched_at, open, high, low, close, volume, (high + low) / 2 AS avg_price
   FROM (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, landing_id DESC) AS rn
         FROM payload_bars)
   WHERE rn = 1
 )"""
+_LATEST = _PAYLOAD_BARS + _LATEST_TAIL
 
 # Each symbol's vendor history on every calendar day.
 _DENSE = _LATEST + r""",
@@ -203,3 +207,255 @@ FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn
       FROM served_bars WHERE close IS NOT NULL)
 WHERE rn = 1
 """
+
+# ---------------------------------------------------------------- as of a run
+# The jobs' refresh run: as_of 2024-11-30 15:00 UTC in the default zone
+# America/Argentina/Buenos_Aires, default mark 2018-11-01, max_days 1825.
+_RUN_AS_OF = "TIMESTAMPTZ '2024-11-30 15:00:00+00'"
+_LATEST_AS_OF_RUN = (
+    _JUDGED_TEMPLATE.format(landings_filter=f"fetched_at <= {_RUN_AS_OF}") + _PAYLOAD_BARS_TAIL + _LATEST_TAIL
+)
+
+_RUN_STATUS = r"""
+run_status AS (
+  SELECT mark, today, CAST(today - mark AS INTEGER) AS gap_days,
+         CASE WHEN today - mark BETWEEN 1 AND 1825 THEN 'pending'
+              WHEN today - mark > 1825 THEN 'gap_too_large'
+              ELSE 'up_to_date' END AS status
+  FROM (SELECT coalesce(max(CAST(date AT TIME ZONE 'UTC' AS DATE)), DATE '2018-11-01') AS mark,
+               CAST(timezone('America/Argentina/Buenos_Aires', """ + _RUN_AS_OF + r""") AS DATE) AS today
+        FROM served_bars)
+)"""
+
+REFRESH_STATUS = "WITH " + _RUN_STATUS + "\nSELECT mark, today, gap_days, status FROM run_status\n"
+
+_STAGED = _LATEST_AS_OF_RUN + "," + _RUN_STATUS + r""",
+run_universe AS (
+  SELECT DISTINCT symbol FROM tickers, run_status
+  WHERE added_on <= today AND (removed_on IS NULL OR removed_on > today)
+),
+run_grid AS (
+  SELECT u.symbol, CAST(unnest(generate_series(s.mark + 1, s.today, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM run_universe u, run_status s
+  WHERE s.status = 'pending'
+),
+staged AS (
+  SELECT g.date, g.symbol, l.open, l.close, l.high, l.low, l.volume, l.avg_price
+  FROM run_grid g LEFT JOIN latest l USING (symbol, date)
+),
+enriched AS (
+  SELECT *,
+         avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS ma3,
+         avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) AS ma5,
+         avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 15 PRECEDING AND CURRENT ROW) AS ma15,
+         avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS ma30
+  FROM staged
+),
+appended AS (
+  SELECT timezone('UTC', CAST(e.date AS TIMESTAMP)) AS date, e.symbol, CAST(NULL AS VARCHAR) AS category,
+         e.open, e.high, e.low, e.close, e.volume, e.avg_price, e.ma3, e.ma5, e.ma15, e.ma30
+  FROM enriched e, run_status s
+  WHERE length(e.symbol) <= 10 AND (SELECT max(date) FROM enriched) > s.mark
+)"""
+
+EXTRACT_PENDING_BARS = "WITH " + _STAGED + "\nSELECT * FROM staged\n"
+
+COMPUTE_BATCH_AVERAGES = "WITH " + _STAGED + "\nSELECT * FROM enriched\n"
+
+# The gated append of the reference-style daily job (also its load stage).
+DAILY_REFRESH = "WITH " + _STAGED + "\nSELECT * FROM appended\n"
+LOAD_NEW_BATCH = DAILY_REFRESH
+
+DUPLICATE_KEYS = "WITH " + _STAGED + r"""
+SELECT date, symbol, count(*) AS n
+FROM (SELECT date, symbol FROM served_bars UNION ALL SELECT date, symbol FROM appended)
+GROUP BY date, symbol HAVING count(*) > 1
+"""
+
+CONSTRAINT_VIOLATIONS = "WITH " + _STAGED + r"""
+SELECT symbol, date, 'null_date' AS rule FROM staged WHERE date IS NULL
+UNION ALL SELECT symbol, date, 'null_symbol' FROM staged WHERE symbol IS NULL
+UNION ALL SELECT symbol, date, 'symbol_too_long' FROM staged WHERE length(symbol) > 10
+UNION ALL
+SELECT b.symbol, b.date, 'category_too_long' FROM staged b
+WHERE EXISTS (SELECT 1 FROM tickers t
+              WHERE t.symbol = b.symbol AND length(t.category) > 64
+                AND t.added_on <= b.date AND (t.removed_on IS NULL OR t.removed_on > b.date))
+"""
+
+# One-shot history load into an empty table from mark 2022-12-31.
+FIRST_FULL_LOAD = "WITH " + _LATEST_AS_OF_RUN + r""",
+today AS (SELECT CAST(timezone('America/Argentina/Buenos_Aires', """ + _RUN_AS_OF + r""") AS DATE) AS today),
+load_universe AS (
+  SELECT DISTINCT symbol FROM tickers, today
+  WHERE added_on <= today AND (removed_on IS NULL OR removed_on > today)
+),
+load_grid AS (
+  SELECT u.symbol, CAST(unnest(generate_series(DATE '2023-01-01', t.today, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM load_universe u, today t
+  WHERE t.today - DATE '2022-12-31' BETWEEN 1 AND 1825
+),
+loaded AS (
+  SELECT g.date, g.symbol, l.open, l.high, l.low, l.close, l.volume, l.avg_price
+  FROM load_grid g LEFT JOIN latest l USING (symbol, date)
+)
+SELECT timezone('UTC', CAST(date AS TIMESTAMP)) AS date, symbol, CAST(NULL AS VARCHAR) AS category,
+       open, high, low, close, volume, avg_price,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS ma3,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) AS ma5,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 15 PRECEDING AND CURRENT ROW) AS ma15,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS ma30
+FROM loaded
+WHERE length(symbol) <= 10
+"""
+
+# ------------------------------------------------------------ serving reports
+# Universe reports use the day 2024-11-30.
+_TRACKED_2024_11_30 = r"""
+tracked AS (
+  SELECT DISTINCT symbol FROM tickers
+  WHERE added_on <= DATE '2024-11-30' AND (removed_on IS NULL OR removed_on > DATE '2024-11-30')
+),
+stored AS (
+  SELECT symbol, max(CAST(date AT TIME ZONE 'UTC' AS DATE)) AS stored_mark, count(*) AS stored_rows
+  FROM served_bars GROUP BY symbol
+)"""
+
+PER_SYMBOL_MARKS = "WITH " + _TRACKED_2024_11_30 + r"""
+SELECT coalesce(s.symbol, t.symbol) AS symbol, coalesce(s.stored_mark, DATE '2018-11-01') AS mark,
+       coalesce(s.stored_rows, 0) AS stored_rows, t.symbol IS NOT NULL AS in_universe
+FROM stored s FULL OUTER JOIN tracked t ON s.symbol = t.symbol
+"""
+
+STALE_SYMBOLS = "WITH " + _TRACKED_2024_11_30 + r"""
+SELECT t.symbol, s.stored_mark AS symbol_mark,
+       CAST((SELECT max(CAST(date AT TIME ZONE 'UTC' AS DATE)) FROM served_bars) - s.stored_mark AS INTEGER)
+         AS lag_days
+FROM tracked t LEFT JOIN stored s ON s.symbol = t.symbol
+WHERE s.stored_mark IS NULL OR s.stored_mark < (SELECT max(CAST(date AT TIME ZONE 'UTC' AS DATE)) FROM served_bars)
+"""
+
+_SERVED_DAYS = r"""
+served_days AS (
+  SELECT CAST(date AT TIME ZONE 'UTC' AS DATE) AS date, symbol, open, high, low, close, volume, avg_price,
+         ma3, ma5, ma15, ma30
+  FROM served_bars
+)"""
+
+SERVED_VS_VENDOR_DIFFS = "WITH " + _LATEST + "," + _SERVED_DAYS + r""",
+matched AS (
+  SELECT s.symbol, s.date, s.open, s.high, s.low, s.close, s.volume,
+         l.open AS v_open, l.high AS v_high, l.low AS v_low, l.close AS v_close, l.volume AS v_volume
+  FROM served_days s JOIN latest l USING (symbol, date)
+)
+SELECT symbol, date, 'open' AS field, open AS stored, v_open AS vendor FROM matched WHERE open IS DISTINCT FROM v_open
+UNION ALL SELECT symbol, date, 'high', high, v_high FROM matched WHERE high IS DISTINCT FROM v_high
+UNION ALL SELECT symbol, date, 'low', low, v_low FROM matched WHERE low IS DISTINCT FROM v_low
+UNION ALL SELECT symbol, date, 'close', close, v_close FROM matched WHERE close IS DISTINCT FROM v_close
+UNION ALL SELECT symbol, date, 'volume', volume, v_volume FROM matched WHERE volume IS DISTINCT FROM v_volume
+"""
+
+UNPUBLISHED_BARS = "WITH " + _LATEST + "," + _SERVED_DAYS + r"""
+SELECT s.symbol, s.date, l.close AS vendor_close, l.fetched_at AS vendor_fetched_at
+FROM served_days s JOIN latest l USING (symbol, date)
+WHERE s.close IS NULL AND l.close IS NOT NULL
+"""
+
+# Candidate batch: latest vendor bars dated 2024-10-01 .. 2024-11-30.
+KEY_CONFLICTS = "WITH " + _LATEST + "," + _SERVED_DAYS + r"""
+SELECT s.date, s.symbol, s.close AS stored_close, l.close AS vendor_close
+FROM served_days s JOIN latest l USING (symbol, date)
+WHERE s.date BETWEEN DATE '2024-10-01' AND DATE '2024-11-30'
+"""
+
+STALE_SERVED_AVERAGES = "WITH " + _SERVED_DAYS + r""",
+again AS (
+  SELECT symbol, date, ma3, ma5, ma15, ma30,
+    avg(close) OVER (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 3 DAYS PRECEDING AND CURRENT ROW) AS r3,
+    avg(close) OVER (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 5 DAYS PRECEDING AND CURRENT ROW) AS r5,
+    avg(close) OVER (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 15 DAYS PRECEDING AND CURRENT ROW)
+      AS r15,
+    avg(close) OVER (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW)
+      AS r30
+  FROM served_days
+),
+pairs AS (
+  SELECT symbol, date, 'ma3' AS average, ma3 AS stored, r3 AS recomputed FROM again
+  UNION ALL SELECT symbol, date, 'ma5', ma5, r5 FROM again
+  UNION ALL SELECT symbol, date, 'ma15', ma15, r15 FROM again
+  UNION ALL SELECT symbol, date, 'ma30', ma30, r30 FROM again
+)
+SELECT * FROM pairs
+WHERE (stored IS NULL) <> (recomputed IS NULL) OR abs(stored - recomputed) > 1e-9 * abs(recomputed)
+"""
+
+# Symbols tracked on 2024-10-31, bars of 2024-01-01 .. 2024-10-31, at most 5000 rows.
+CHART_SERIES = "WITH " + _SERVED_DAYS + r"""
+SELECT symbol, date, open, high, low, close, volume, avg_price, ma3, ma5, ma15, ma30
+FROM served_days
+WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-10-31'
+  AND symbol IN (SELECT symbol FROM tickers
+                 WHERE added_on <= DATE '2024-10-31' AND (removed_on IS NULL OR removed_on > DATE '2024-10-31'))
+ORDER BY symbol, date
+LIMIT 5000
+"""
+
+# ------------------------------------------------------------- vendor reports
+
+BAR_REVISIONS = "WITH " + _PAYLOAD_BARS + r""",
+distinct_bars AS (SELECT DISTINCT * FROM payload_bars)
+SELECT symbol, date, count(DISTINCT {'o': open, 'h': high, 'l': low, 'c': close, 'v': volume}) AS versions,
+       count(*) AS landings,
+       arg_min(close, {'f': fetched_at, 'l': landing_id}) AS first_close,
+       arg_max(close, {'f': fetched_at, 'l': landing_id}) AS last_close,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM distinct_bars GROUP BY symbol, date
+HAVING count(DISTINCT {'o': open, 'h': high, 'l': low, 'c': close, 'v': volume}) >= 2
+"""
+
+SYMBOL_MISMATCH = "WITH " + _JUDGED + r"""
+SELECT DISTINCT landing_id, symbol, json_extract_string(obj, '$."Meta Data"."2. Symbol"') AS meta_symbol,
+       upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g'))
+         = upper(regexp_replace(json_extract_string(obj, '$."Meta Data"."2. Symbol"'), '^\s+|\s+$', '', 'g'))
+         AS same_after_cleanup
+FROM judged
+WHERE json_type(obj, '$."Meta Data"."2. Symbol"') = 'VARCHAR'
+  AND json_extract_string(obj, '$."Meta Data"."2. Symbol"') <> symbol
+"""
+
+LANDING_SERIES_SPAN = "WITH " + _PAYLOAD_BARS + r""",
+distinct_bars AS (SELECT DISTINCT * FROM payload_bars),
+sizes AS (SELECT DISTINCT landing_id, output_size FROM quote_payloads)
+SELECT b.landing_id, b.symbol, s.output_size, count(*) AS bars, min(b.date) AS first_date,
+       max(b.date) AS last_date, bool_or(b.date = CAST(b.fetched_at AT TIME ZONE 'UTC' AS DATE)) AS fetch_day_bar
+FROM distinct_bars b JOIN sizes s USING (landing_id)
+GROUP BY b.landing_id, b.symbol, s.output_size
+"""
+
+BAR_SANITY_VIOLATIONS = "WITH " + _LATEST + r"""
+SELECT symbol, date, 'low_above_high' AS rule FROM latest WHERE low > high
+UNION ALL SELECT symbol, date, 'open_outside_range' FROM latest WHERE open < low OR open > high
+UNION ALL SELECT symbol, date, 'close_outside_range' FROM latest WHERE close < low OR close > high
+UNION ALL SELECT symbol, date, 'non_positive_price' FROM latest
+          WHERE open <= 0 OR high <= 0 OR low <= 0 OR close <= 0
+UNION ALL SELECT symbol, date, 'negative_volume' FROM latest WHERE volume < 0
+"""
+
+MISSING_SYMBOL_DAYS = "WITH " + _LATEST + r""",
+spans AS (SELECT symbol, min(date) AS lo, max(date) AS hi FROM latest GROUP BY symbol),
+trading AS (SELECT date, count(*) AS others FROM latest GROUP BY date)
+SELECT s.symbol, t.date, t.others
+FROM spans s JOIN trading t ON t.date > s.lo AND t.date < s.hi
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.symbol = s.symbol AND l.date = t.date)
+"""
+
+# Late means landed more than one hour after the fetch.
+LATE_LANDINGS = r"""
+WITH calls AS (SELECT DISTINCT landing_id, symbol, fetched_at, landed_at FROM quote_payloads)
+SELECT c.landing_id, c.symbol, c.fetched_at, c.landed_at,
+       CAST(floor((epoch_us(c.landed_at) - epoch_us(c.fetched_at)) / 1000000) AS BIGINT) AS delay_seconds,
+       (SELECT count(DISTINCT o.landing_id) FROM calls o
+        WHERE o.symbol = c.symbol AND o.fetched_at > c.fetched_at AND o.landed_at < c.landed_at) AS overtaken_by
+FROM calls c
+WHERE epoch_us(c.landed_at) - epoch_us(c.fetched_at) > 3600000000
+"""

@@ -25,6 +25,27 @@ CASES = {
     "market_holidays": reference.MARKET_HOLIDAYS,
     "fetch_outcomes": reference.FETCH_OUTCOMES,
     "daily_fetch_health": reference.DAILY_FETCH_HEALTH,
+    "refresh_status": reference.REFRESH_STATUS,
+    "extract_pending_bars": reference.EXTRACT_PENDING_BARS,
+    "compute_batch_averages": reference.COMPUTE_BATCH_AVERAGES,
+    "daily_refresh": reference.DAILY_REFRESH,
+    "load_new_batch": reference.LOAD_NEW_BATCH,
+    "duplicate_keys": reference.DUPLICATE_KEYS,
+    "constraint_violations": reference.CONSTRAINT_VIOLATIONS,
+    "first_full_load": reference.FIRST_FULL_LOAD,
+    "per_symbol_marks": reference.PER_SYMBOL_MARKS,
+    "stale_symbols": reference.STALE_SYMBOLS,
+    "served_vs_vendor_diffs": reference.SERVED_VS_VENDOR_DIFFS,
+    "unpublished_bars": reference.UNPUBLISHED_BARS,
+    "key_conflicts": reference.KEY_CONFLICTS,
+    "stale_served_averages": reference.STALE_SERVED_AVERAGES,
+    "chart_series": reference.CHART_SERIES,
+    "bar_revisions": reference.BAR_REVISIONS,
+    "symbol_mismatch": reference.SYMBOL_MISMATCH,
+    "landing_series_span": reference.LANDING_SERIES_SPAN,
+    "bar_sanity_violations": reference.BAR_SANITY_VIOLATIONS,
+    "missing_symbol_days": reference.MISSING_SYMBOL_DAYS,
+    "late_landings": reference.LATE_LANDINGS,
 }
 
 
