@@ -210,7 +210,7 @@ def _calendar_averages_with_history(new_rows: DataFrame, served: DataFrame, mark
 
 
 def lookback_rows(spark: SparkSession, landings: DataFrame, tickers: DataFrame, served: DataFrame,
-                  settings: RefreshSettings, run_dir: str) -> DataFrame:
+                  settings: RefreshSettings, run_dir: str, only: DataFrame | None = None) -> DataFrame:
     """Rows the corrected daily job adds on top of ``served``, in serving form.
 
     A symbol tracked on today is loaded when 1 <= today - its mark <= max_days
@@ -220,10 +220,16 @@ def lookback_rows(spark: SparkSession, landings: DataFrame, tickers: DataFrame,
     stored by definition, so no stored key is rewritten.  Averages are over
     calendar days and read stored closes before the mark.  Unusable landings
     are written to ``rejected_landings`` and rows breaking a serving rule to
-    ``rejected`` in the run folder.
+    ``rejected`` in the run folder.  With ``only`` (a DataFrame of symbols),
+    just those symbols are computed: a symbol's rows depend on its own
+    landings and stored rows only.
     """
     run = RunFolders(run_dir)
     today = settings.today
+    if only is not None:
+        only = only.select("symbol").distinct()
+        landings = landings.join(only, "symbol", "left_semi")
+        tickers = tickers.join(only, "symbol", "left_semi")
     landing_facts(landings, settings.as_of).write.mode("overwrite").parquet(run.facts)
     facts = spark.read.parquet(run.facts)
     facts.where(~F.col("usable")).select("landing_id", "symbol", "fetched_at", "reason") \
