@@ -106,15 +106,17 @@ def symbol_coverage(served: DataFrame) -> DataFrame:
 
 
 def latest_quotes(served: DataFrame) -> DataFrame:
-    """Each symbol's newest stored day with a close."""
+    """Each symbol's newest stored day with a close.
+
+    One ``max_by`` per column, ordered by the date alone, keeps the
+    aggregation on the hash path (a struct value would force a sort).
+    """
     priced = served.where(F.col("close").isNotNull())
+    values = ["close", "avg_price", *AVERAGE_COLUMNS]
     newest = priced.groupBy("symbol").agg(
-        F.max_by(F.struct("date", "close", "avg_price", *AVERAGE_COLUMNS), "date").alias("_q")
-    )
-    return newest.select(
-        "symbol", utc_day("_q.date").alias("date"), "_q.close", "_q.avg_price",
-        *[F.col("_q")[c].alias(c) for c in AVERAGE_COLUMNS],
+        F.max("date").alias("date"), *[F.max_by(c, "date").alias(c) for c in values]
     )
+    return newest.select("symbol", utc_day("date").alias("date"), *values)
 
 
 def chart_series(
