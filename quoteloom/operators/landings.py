@@ -63,11 +63,16 @@ def judge_landings(landings: DataFrame) -> DataFrame:
 
 
 def parse_payloads(landings: DataFrame) -> DataFrame:
-    """One row per distinct landing: usable, reason, size and metadata."""
+    """One row per distinct landing: usable, reason, size and metadata.
+
+    Rows sharing a landing_id are copies, so their verdicts are equal and a
+    ``distinct`` over the narrow columns removes them; unlike keeping the
+    first row per landing_id, it stays on Spark's hash aggregation path.
+    """
     return (
         judge_landings(landings)
         .select("landing_id", "symbol", "usable", "reason", "n_entries", "meta_symbol", "last_refreshed")
-        .dropDuplicates(["landing_id"])
+        .distinct()
     )
 
 
@@ -77,7 +82,7 @@ def quarantine_payloads(landings: DataFrame) -> DataFrame:
         judge_landings(landings)
         .where(~F.col("usable"))
         .select("landing_id", "symbol", "fetched_at", "reason")
-        .dropDuplicates(["landing_id"])
+        .distinct()
     )
 
 
@@ -87,7 +92,7 @@ def landing_outcomes(landings: DataFrame) -> DataFrame:
         judge_landings(landings)
         .select("landing_id", "symbol", "fetched_at", "landed_at", "http_status", "usable", "reason",
                 "rate_limited")
-        .dropDuplicates(["landing_id"])
+        .distinct()
     )
 
 
@@ -111,11 +116,7 @@ def bar_rows(landings: DataFrame, as_of: dt.datetime | None = None) -> DataFrame
 
 def payload_bars(landings: DataFrame) -> DataFrame:
     """One typed bar per usable landing and series date (the vendor bars)."""
-    return (
-        bar_rows(landings)
-        .dropDuplicates(["landing_id", "date"])
-        .select("landing_id", "symbol", "fetched_at", "date", *MEASURES)
-    )
+    return bar_rows(landings).select("landing_id", "symbol", "fetched_at", "date", *MEASURES).distinct()
 
 
 def newest_first_rank() -> Column:
@@ -204,7 +205,7 @@ def landing_series_span(landings: DataFrame) -> DataFrame:
     """What each usable landing covers: bar count, oldest/newest date, fetch-day bar."""
     return (
         bar_rows(landings)
-        .dropDuplicates(["landing_id", "date"])
+        .distinct()
         .groupBy("landing_id", "symbol", "output_size")
         .agg(
             F.count(F.lit(1)).alias("bars"),

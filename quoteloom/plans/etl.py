@@ -233,7 +233,7 @@ def lookback_rows(spark: SparkSession, landings: DataFrame, tickers: DataFrame,
     landing_facts(landings, settings.as_of).write.mode("overwrite").parquet(run.facts)
     facts = spark.read.parquet(run.facts)
     facts.where(~F.col("usable")).select("landing_id", "symbol", "fetched_at", "reason") \
-        .dropDuplicates(["landing_id"]).write.mode("overwrite").parquet(run.rejected_landings)
+        .distinct().write.mode("overwrite").parquet(run.rejected_landings)
 
     marks = universe_symbols(tickers, today).join(symbol_marks(served), "symbol", "left").select(
         "symbol", F.coalesce("stored_mark", F.lit(settings.default_mark)).alias("mark")

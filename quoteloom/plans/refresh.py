@@ -43,7 +43,7 @@ def request_refresh_plans(requests: DataFrame, served: DataFrame) -> DataFrame:
     zone = F.coalesce(F.col("zone"), F.lit(DEFAULT_ZONE))
     valid = is_known_zone(zone)
     stored = newest_date(served)
-    plans = requests.dropDuplicates(["request_id"]).select(
+    plans = requests.select("request_id", "requested_at", "zone", "max_days", "default_mark").distinct().select(
         "request_id",
         F.coalesce(stored, F.col("default_mark"), F.lit(DEFAULT_MARK)).alias("mark"),
         F.when(valid, local_clock(F.col("requested_at"), zone)).alias("local_now"),
