@@ -15,7 +15,7 @@ import zoneinfo
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.config import (
@@ -178,22 +178,27 @@ def daily_refresh(spark: SparkSession, landings: DataFrame, tickers: DataFrame,
 # ------------------------------------------------------------ corrected job
 
 
-def landing_facts(landings: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+def landing_facts(landings: DataFrame, as_of: dt.datetime | None, after: Column | None = None) -> DataFrame:
     """One pass over the bodies: every landing's verdict and its typed bars.
 
     Usable landings give one row per series entry (one row with NULL date for
-    an empty series); unusable ones give one row with their reason.
+    an empty series); unusable ones give one row with their reason.  With
+    ``after``, bars dated on or before it are dropped, except each usable
+    landing's first entry, which stays as a marker that the landing exists.
     """
     judged = landing_ops.judge_landings(landing_ops.fetched_by(landings, as_of))
     rows = judged.select(
         "landing_id", "symbol", "fetched_at", "usable", "reason",
-        F.explode_outer(F.when(F.col("usable"), F.col("series"))).alias("day_key", "fields"),
+        F.posexplode_outer(F.when(F.col("usable"), F.col("series"))).alias("_pos", "day_key", "fields"),
     )
-    return rows.select(
-        "landing_id", "symbol", "fetched_at", "usable", "reason",
+    facts = rows.select(
+        "landing_id", "symbol", "fetched_at", "usable", "reason", "_pos",
         iso_date(F.col("day_key")).alias("date"),
         *[measure(F.col("fields"), BAR_FIELDS[m]).alias(m) for m in MEASURES],
     )
+    if after is not None:
+        facts = facts.where(~F.col("usable") | (F.coalesce(F.col("_pos"), F.lit(0)) == 0) | (F.col("date") > after))
+    return facts.drop("_pos")
 
 
 def _calendar_averages_with_history(new_rows: DataFrame, served: DataFrame, marks: DataFrame) -> DataFrame:
@@ -230,15 +235,19 @@ def lookback_rows(spark: SparkSession, landings: DataFrame, tickers: DataFrame,
         only = only.select("symbol").distinct()
         landings = landings.join(only, "symbol", "left_semi")
         tickers = tickers.join(only, "symbol", "left_semi")
-    landing_facts(landings, settings.as_of).write.mode("overwrite").parquet(run.facts)
-    facts = spark.read.parquet(run.facts)
-    facts.where(~F.col("usable")).select("landing_id", "symbol", "fetched_at", "reason") \
-        .distinct().write.mode("overwrite").parquet(run.rejected_landings)
-
     marks = universe_symbols(tickers, today).join(symbol_marks(served), "symbol", "left").select(
         "symbol", F.coalesce("stored_mark", F.lit(settings.default_mark)).alias("mark")
     )
     due = marks.where(F.datediff(F.lit(today), F.col("mark")).between(1, settings.max_days))
+    due.write.mode("overwrite").parquet(run.due)
+    due = spark.read.parquet(run.due)
+    # Only bars after the oldest due mark can be loaded, so older ones are not kept.
+    landing_facts(landings, settings.as_of, after=due.select(F.min("mark")).scalar()) \
+        .write.mode("overwrite").parquet(run.facts)
+    facts = spark.read.parquet(run.facts)
+    facts.where(~F.col("usable")).select("landing_id", "symbol", "fetched_at", "reason") \
+        .distinct().write.mode("overwrite").parquet(run.rejected_landings)
+
     fresh = facts.where(F.col("usable")).groupBy("symbol").agg(F.max("fetched_at").alias("_last_usable"))
     eligible = due.join(fresh, "symbol").where(F.col("_last_usable") > F.col("mark").cast("timestamp")) \
         .select("symbol", "mark")
