@@ -55,6 +55,11 @@ def local_date(as_of: dt.datetime, zone: str) -> dt.date:
     return as_of.astimezone(zoneinfo.ZoneInfo(zone)).date()
 
 
+def iso_text(day: Column) -> Column:
+    """A date as yyyy-MM-dd text, the form vendor series keys use."""
+    return F.date_format(day, "yyyy-MM-dd")
+
+
 def refresh_verdict(gap_days: Column, max_days: Column | int) -> Column:
     """'pending' for 1 <= gap <= max_days, 'gap_too_large' beyond it, else 'up_to_date'."""
     limit = F.lit(max_days) if isinstance(max_days, int) else max_days

@@ -44,6 +44,14 @@ def trailing_averages(
     return df.withColumns({f"ma{n}": F.avg(clean).over(frames[n]) for n in spans})
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate whole batches by column name, keeping repeated rows."""
+    first, *rest = batches
+    for batch in rest:
+        first = first.unionByName(batch)
+    return first
+
+
 def padded_history(latest: DataFrame) -> DataFrame:
     """Every calendar day of each symbol's span of bars, flagged ``has_bar``.
 

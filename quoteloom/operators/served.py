@@ -38,6 +38,16 @@ def high_water_mark(served: DataFrame, default_mark: dt.date = DEFAULT_MARK) ->
     )
 
 
+def latest_stored_date(served: DataFrame) -> DataFrame:
+    """The table's newest date as a top-1 query: one row, or no row when empty."""
+    return served.select(utc_day("date").alias("date")).orderBy(F.col("date").desc()).limit(1)
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` bars by symbol and date, for a person to look at (a top-k)."""
+    return df.orderBy("symbol", "date").limit(n)
+
+
 def symbol_marks(served: DataFrame) -> DataFrame:
     """Per stored symbol: newest stored date and row count."""
     return served.groupBy("symbol").agg(

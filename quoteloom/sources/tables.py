@@ -8,6 +8,7 @@ reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom.schemas import LANDING_SCHEMA, REQUEST_SCHEMA, SERVED_SCHEMA, TICKER_SCHEMA
 from quoteloom.session import child, pin_utc
@@ -54,3 +55,14 @@ def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh triggers (``refresh_requests``)."""
     pin_utc(spark)
     return spark.read.schema(REQUEST_SCHEMA).parquet(table_path(tables_dir, "refresh_requests"))
+
+
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw responses landed as one JSON file per call, named ``<symbol>.json``.
+
+    Each file is one row (``wholetext``), so a body is never split across
+    rows; the symbol comes from the file name.  Returns (symbol, body).
+    """
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    return files.select(F.regexp_extract(name, r"^(.*)\.json$", 1).alias("symbol"), F.col("value").alias("body"))

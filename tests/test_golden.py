@@ -225,3 +225,23 @@ def test_request_plans_flag_unknown_zones(spark):
     assert plans[3]["status"] == "invalid_zone"
     calendar = refresh.pending_calendar(refresh.request_refresh_plans(requests, served)).collect()
     assert [(r["request_id"], r["date"]) for r in calendar] == [(2, dt.date(2024, 1, 10))]
+
+
+def test_small_operators(spark, tmp_path):
+    from quoteloom.functions.calendar import iso_text
+    from quoteloom.operators.bars import union_batches
+    from quoteloom.operators.served import latest_stored_date, preview
+    from quoteloom.sources.tables import read_landed_files
+
+    empty = spark.createDataFrame([], SERVED_SCHEMA)
+    assert latest_stored_date(empty).count() == 0
+    rows = [(dt.datetime(2024, 1, d, tzinfo=UTC), s) + (None,) * 11 for d in (3, 5) for s in ("B", "A")]
+    served = spark.createDataFrame(rows, SERVED_SCHEMA)
+    assert latest_stored_date(served).first()["date"] == dt.date(2024, 1, 5)
+    assert [(r["symbol"], r["date"].day) for r in preview(served, 3).collect()] == [("A", 3), ("A", 5), ("B", 3)]
+    assert union_batches(served, served.select(*reversed(served.columns))).count() == 8
+    assert spark.range(1).select(iso_text(F.lit(dt.date(2024, 3, 7))).alias("d")).first()["d"] == "2024-03-07"
+    (tmp_path / "AAA.json").write_text(json.dumps({"Time Series (Daily)": AAA}))
+    (tmp_path / "BBB.json").write_text(json.dumps({"Time Series (Daily)": BBB}))
+    landed = {r["symbol"]: r["body"] for r in read_landed_files(spark, str(tmp_path)).collect()}
+    assert sorted(landed) == ["AAA", "BBB"] and json.loads(landed["BBB"])["Time Series (Daily)"] == BBB
