@@ -459,3 +459,158 @@ SELECT c.landing_id, c.symbol, c.fetched_at, c.landed_at,
 FROM calls c
 WHERE epoch_us(c.landed_at) - epoch_us(c.fetched_at) > 3600000000
 """
+
+# ------------------------------------------------------------ refresh plans
+
+REQUEST_REFRESH_PLANS = r"""
+WITH requests AS (
+  SELECT DISTINCT request_id, requested_at, coalesce(zone, 'America/Argentina/Buenos_Aires') AS zone,
+         coalesce(max_days, 1825) AS max_days, default_mark
+  FROM refresh_requests
+),
+checked AS (
+  SELECT *, zone IN (SELECT name FROM pg_timezone_names()) AS valid,
+         coalesce((SELECT max(CAST(date AT TIME ZONE 'UTC' AS DATE)) FROM served_bars), default_mark,
+                  DATE '2018-11-01') AS mark
+  FROM requests
+),
+clocked AS (
+  SELECT *, CASE WHEN valid THEN date_trunc('second', timezone(CASE WHEN valid THEN zone ELSE 'UTC' END,
+                                                               requested_at)) END AS local_now
+  FROM checked
+),
+dated AS (
+  SELECT *, CAST(local_now AS DATE) AS today, CAST(CAST(local_now AS DATE) - mark AS INTEGER) AS gap_days
+  FROM clocked
+),
+plans AS (
+  SELECT request_id, mark, local_now, today, gap_days,
+         CASE WHEN NOT valid THEN 'invalid_zone'
+              WHEN gap_days BETWEEN 1 AND max_days THEN 'pending'
+              WHEN gap_days > max_days THEN 'gap_too_large'
+              ELSE 'up_to_date' END AS status
+  FROM dated
+)
+"""
+_REQUEST_PLANS_BODY = REQUEST_REFRESH_PLANS
+REQUEST_REFRESH_PLANS = _REQUEST_PLANS_BODY + r"""
+SELECT request_id, mark, local_now, today, gap_days, status,
+       CASE WHEN status = 'pending' THEN gap_days ELSE 0 END AS pending_days
+FROM plans
+"""
+
+PENDING_CALENDAR = _REQUEST_PLANS_BODY + r"""
+SELECT request_id, CAST(unnest(generate_series(mark + 1, today, INTERVAL 1 DAY)) AS DATE) AS date
+FROM plans WHERE status = 'pending'
+"""
+
+# ------------------------------------------------------------------- tables
+
+INGEST_LANDINGS = r"""
+SELECT DISTINCT landing_id, symbol, fetched_at, landed_at, http_status, output_size, body,
+       CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date
+FROM quote_payloads
+"""
+
+SERVED_MONTHLY_EXPORT = r"""
+SELECT *, CAST(date_trunc('month', date AT TIME ZONE 'UTC') AS DATE) AS month FROM served_bars
+"""
+
+# The SQL the served-table job runs over its view.
+SQL_OVER_SERVED = r"""
+SELECT symbol, count(*) AS days, count(close) AS priced_days, min(date) AS first_date,
+       max(date) AS last_date, avg(close) AS mean_close
+FROM served_bars GROUP BY symbol
+"""
+
+# --------------------------------------------------------------- corrected job
+# The corrected daily job for the run's as_of: per-symbol marks, averages over
+# calendar days reading stored closes, rows for symbols with a usable landing
+# fetched after their mark.
+_LOOKBACK = _LATEST_AS_OF_RUN + r""",
+run_day AS (SELECT CAST(timezone('America/Argentina/Buenos_Aires', """ + _RUN_AS_OF + r""") AS DATE) AS today),
+lb_universe AS (
+  SELECT DISTINCT symbol FROM tickers, run_day
+  WHERE added_on <= today AND (removed_on IS NULL OR removed_on > today)
+),
+lb_marks AS (
+  SELECT u.symbol, coalesce(max(CAST(s.date AT TIME ZONE 'UTC' AS DATE)), DATE '2018-11-01') AS mark
+  FROM lb_universe u LEFT JOIN served_bars s ON s.symbol = u.symbol
+  GROUP BY u.symbol
+),
+lb_eligible AS (
+  SELECT m.symbol, m.mark
+  FROM lb_marks m, run_day d
+  WHERE d.today - m.mark BETWEEN 1 AND 1825
+    AND EXISTS (SELECT 1 FROM judged j
+                WHERE j.symbol = m.symbol AND j.reason IS NULL AND j.fetched_at > timezone('UTC', CAST(m.mark AS TIMESTAMP)))
+),
+lb_new AS (
+  SELECT e.symbol, CAST(unnest(generate_series(e.mark + 1, d.today, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM lb_eligible e, run_day d
+),
+lb_rows AS (
+  SELECT n.symbol, n.date, l.open, l.high, l.low, l.close, l.volume, l.avg_price, true AS is_new
+  FROM lb_new n LEFT JOIN latest l USING (symbol, date)
+  UNION ALL
+  SELECT s.symbol, CAST(s.date AT TIME ZONE 'UTC' AS DATE), NULL, NULL, NULL, s.close, NULL, NULL, false
+  FROM served_bars s JOIN lb_eligible e ON e.symbol = s.symbol
+  WHERE CAST(s.date AT TIME ZONE 'UTC' AS DATE) BETWEEN e.mark - 30 AND e.mark
+),
+lb_avg AS (
+  SELECT *,
+    avg(close) OVER (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 3 DAYS PRECEDING AND CURRENT ROW) AS ma3,
+    avg(close) OVER (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 5 DAYS PRECEDING AND CURRENT ROW) AS ma5,
+    avg(close) OVER (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 15 DAYS PRECEDING AND CURRENT ROW)
+      AS ma15,
+    avg(close) OVER (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW)
+      AS ma30
+  FROM lb_rows
+)"""
+
+DAILY_REFRESH_WITH_LOOKBACK = "WITH " + _LOOKBACK + r"""
+SELECT timezone('UTC', CAST(date AS TIMESTAMP)) AS date, symbol, CAST(NULL AS VARCHAR) AS category,
+       open, high, low, close, volume, avg_price, ma3, ma5, ma15, ma30
+FROM lb_avg WHERE is_new AND length(symbol) <= 10
+"""
+
+# Tracked symbols without stored rows get their history from 2022-12-31.
+BACKFILL_NEW_SYMBOLS = "WITH " + _LATEST_AS_OF_RUN + r""",
+run_day AS (SELECT CAST(timezone('America/Argentina/Buenos_Aires', """ + _RUN_AS_OF + r""") AS DATE) AS today),
+fresh AS (
+  SELECT DISTINCT symbol FROM tickers, run_day
+  WHERE added_on <= today AND (removed_on IS NULL OR removed_on > today) AND length(symbol) <= 10
+    AND symbol NOT IN (SELECT symbol FROM served_bars)
+),
+grid AS (
+  SELECT f.symbol, CAST(unnest(generate_series(DATE '2023-01-01', d.today, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM fresh f, run_day d
+  WHERE d.today - DATE '2022-12-31' BETWEEN 1 AND 1825
+),
+loaded AS (
+  SELECT g.date, g.symbol, l.open, l.high, l.low, l.close, l.volume, l.avg_price
+  FROM grid g LEFT JOIN latest l USING (symbol, date)
+)
+SELECT timezone('UTC', CAST(date AS TIMESTAMP)) AS date, symbol, CAST(NULL AS VARCHAR) AS category,
+       open, high, low, close, volume, avg_price,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS ma3,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) AS ma5,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 15 PRECEDING AND CURRENT ROW) AS ma15,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS ma30
+FROM loaded
+"""
+
+# ------------------------------------------------------------------ streams
+# Once every landing is processed, the streams' tables equal batch results.
+STREAMING_QUARANTINE = QUARANTINE_PAYLOADS
+STREAMING_LATEST_BARS = LATEST_VENDOR_BARS
+STREAMING_FETCH_HEALTH = "WITH " + _JUDGED + r""",
+calls AS (
+  SELECT DISTINCT landing_id, fetched_at, reason IS NULL AS usable,
+         coalesce(json_exists(obj, '$.Note'), false) AS rate_limited
+  FROM judged
+)
+SELECT timezone('UTC', date_trunc('hour', fetched_at AT TIME ZONE 'UTC')) AS window_start, count(*) AS calls,
+       count(*) FILTER (usable) AS usable, count(*) FILTER (rate_limited) AS rate_limited
+FROM calls GROUP BY 1
+"""

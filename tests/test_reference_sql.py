@@ -46,6 +46,13 @@ CASES = {
     "bar_sanity_violations": reference.BAR_SANITY_VIOLATIONS,
     "missing_symbol_days": reference.MISSING_SYMBOL_DAYS,
     "late_landings": reference.LATE_LANDINGS,
+    "request_refresh_plans": reference.REQUEST_REFRESH_PLANS,
+    "pending_calendar": reference.PENDING_CALENDAR,
+    "ingest_landings": reference.INGEST_LANDINGS,
+    "served_monthly_export": reference.SERVED_MONTHLY_EXPORT,
+    "sql_over_served": reference.SQL_OVER_SERVED,
+    "daily_refresh_with_lookback": reference.DAILY_REFRESH_WITH_LOOKBACK,
+    "backfill_new_symbols": reference.BACKFILL_NEW_SYMBOLS,
 }
 
 
