@@ -67,13 +67,22 @@ def empty_serving(spark: SparkSession) -> DataFrame:
 # --------------------------------------------------------------------- stages
 
 
+def parsed_bars(landings: DataFrame, as_of: dt.datetime | None, facts: DataFrame | None) -> DataFrame:
+    """Vendor bar rows fetched by ``as_of``: parsed from the bodies, or taken from
+    ``facts`` (see ``landing_facts``) when the bodies were parsed once already."""
+    if facts is None:
+        return landing_ops.bar_rows(landings, as_of)
+    return landing_ops.fetched_by(facts, as_of).where(F.col("usable") & F.col("date").isNotNull())
+
+
 def extract_pending_bars(
-    landings: DataFrame, tickers: DataFrame, mark: dt.date, today: dt.date, as_of: dt.datetime | None
+    landings: DataFrame, tickers: DataFrame, mark: dt.date, today: dt.date, as_of: dt.datetime | None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """One NULL-padded bar per symbol tracked on ``today`` and day mark+1 .. today."""
     first = mark + dt.timedelta(days=1)
     grid = day_grid(universe_symbols(tickers, today), first, today)
-    offered = landing_ops.bar_rows(landings, as_of).where(F.col("date").between(F.lit(first), F.lit(today)))
+    offered = parsed_bars(landings, as_of, facts).where(F.col("date").between(F.lit(first), F.lit(today)))
     return landing_ops.bars_on_grid(offered, grid).select(*STAGED_COLUMNS)
 
 
@@ -159,7 +168,7 @@ def load_new_batch(spark: SparkSession, table: ServingTable, enriched: DataFrame
 
 
 def daily_refresh(spark: SparkSession, landings: DataFrame, tickers: DataFrame, table: ServingTable,
-                  settings: RefreshSettings, run_dir: str) -> DataFrame:
+                  settings: RefreshSettings, run_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """The whole daily job: status, extract, batch-only averages, gated append.
 
     Later stages are skipped unless the status is 'pending'.  Returns the rows
@@ -169,7 +178,7 @@ def daily_refresh(spark: SparkSession, landings: DataFrame, tickers: DataFrame,
     status = write_status(spark, table, settings, run)
     if status["status"] != "pending":
         return empty_serving(spark)
-    extract_pending_bars(landings, tickers, status["mark"], status["today"], settings.as_of) \
+    extract_pending_bars(landings, tickers, status["mark"], status["today"], settings.as_of, facts) \
         .write.mode("overwrite").parquet(run.staged)
     compute_batch_averages(spark.read.parquet(run.staged)).write.mode("overwrite").parquet(run.enriched)
     return load_new_batch(spark, table, spark.read.parquet(run.enriched), run, settings.default_mark)
@@ -215,7 +224,8 @@ def _calendar_averages_with_history(new_rows: DataFrame, served: DataFrame, mark
 
 
 def lookback_rows(spark: SparkSession, landings: DataFrame, tickers: DataFrame, served: DataFrame,
-                  settings: RefreshSettings, run_dir: str, only: DataFrame | None = None) -> DataFrame:
+                  settings: RefreshSettings, run_dir: str, only: DataFrame | None = None,
+                  facts: DataFrame | None = None) -> DataFrame:
     """Rows the corrected daily job adds on top of ``served``, in serving form.
 
     A symbol tracked on today is loaded when 1 <= today - its mark <= max_days
@@ -235,16 +245,20 @@ def lookback_rows(spark: SparkSession, landings: DataFrame, tickers: DataFrame,
         only = only.select("symbol").distinct()
         landings = landings.join(only, "symbol", "left_semi")
         tickers = tickers.join(only, "symbol", "left_semi")
+        facts = None if facts is None else facts.join(only, "symbol", "left_semi")
     marks = universe_symbols(tickers, today).join(symbol_marks(served), "symbol", "left").select(
         "symbol", F.coalesce("stored_mark", F.lit(settings.default_mark)).alias("mark")
     )
     due = marks.where(F.datediff(F.lit(today), F.col("mark")).between(1, settings.max_days))
     due.write.mode("overwrite").parquet(run.due)
     due = spark.read.parquet(run.due)
-    # Only bars after the oldest due mark can be loaded, so older ones are not kept.
-    landing_facts(landings, settings.as_of, after=due.select(F.min("mark")).scalar()) \
-        .write.mode("overwrite").parquet(run.facts)
-    facts = spark.read.parquet(run.facts)
+    if facts is None:
+        # Only bars after the oldest due mark can be loaded, so older ones are not kept.
+        landing_facts(landings, settings.as_of, after=due.select(F.min("mark")).scalar()) \
+            .write.mode("overwrite").parquet(run.facts)
+        facts = spark.read.parquet(run.facts)
+    else:
+        facts = landing_ops.fetched_by(facts, settings.as_of)
     facts.where(~F.col("usable")).select("landing_id", "symbol", "fetched_at", "reason") \
         .distinct().write.mode("overwrite").parquet(run.rejected_landings)
 
@@ -266,7 +280,7 @@ def lookback_rows(spark: SparkSession, landings: DataFrame, tickers: DataFrame,
 
 
 def refresh_with_lookback(spark: SparkSession, landings: DataFrame, tickers: DataFrame, table: ServingTable,
-                          settings: RefreshSettings, run_dir: str) -> DataFrame:
+                          settings: RefreshSettings, run_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """Corrected daily job: per-symbol marks, averages that see stored history,
     stored keys never rewritten, unusable landings quarantined.
 
@@ -274,7 +288,7 @@ def refresh_with_lookback(spark: SparkSession, landings: DataFrame, tickers: Dat
     rows in one task.  Returns the appended rows.
     """
     run = RunFolders(run_dir)
-    lookback_rows(spark, landings, tickers, table.read(), settings, run_dir) \
+    lookback_rows(spark, landings, tickers, table.read(), settings, run_dir, facts=facts) \
         .write.mode("overwrite").parquet(run.appended)
     appended = spark.read.schema(SERVED_SCHEMA).parquet(run.appended)
     table.append(appended)
@@ -353,6 +367,15 @@ def restate_recent_days(spark: SparkSession, landings: DataFrame, table: Serving
 # ------------------------------------------------------------ repeated runs
 
 
+def _parsed_once(spark: SparkSession, landings: DataFrame, as_of: dt.datetime, path: str) -> DataFrame:
+    """Typed landing facts written once under ``path``; a resumed run reuses them."""
+    facts = _read_or_none(spark, path)
+    if facts is None:
+        landing_facts(landings, as_of).write.mode("overwrite").parquet(path)
+        facts = spark.read.parquet(path)
+    return facts
+
+
 def catch_up_daily_runs(spark: SparkSession, landings: DataFrame, tickers: DataFrame, table: ServingTable,
                         first: dt.date, last: dt.date, run_root: str, run_time: dt.time = dt.time(23, 0),
                         zone: str = DEFAULT_ZONE, default_mark: dt.date = DEFAULT_MARK) -> DataFrame:
@@ -367,12 +390,18 @@ def catch_up_daily_runs(spark: SparkSession, landings: DataFrame, tickers: DataF
     appended_path = child(run_root, "appended")
     log = _read_or_none(spark, log_path)
     done = {r["run_date"] for r in log.select("run_date").collect()} if log is not None else set()
+
+    def instant(day: dt.date) -> dt.datetime:
+        return dt.datetime.combine(day, run_time, tzinfo=zoneinfo.ZoneInfo(zone)).astimezone(dt.timezone.utc)
+
+    # Bodies are parsed once for all runs; each run keeps what it could have seen.
+    facts = _parsed_once(spark, landings, instant(last), child(run_root, "facts"))
     day = first
     while day <= last:
         if day not in done:
-            local = dt.datetime.combine(day, run_time, tzinfo=zoneinfo.ZoneInfo(zone))
-            settings = RefreshSettings(local.astimezone(dt.timezone.utc), zone, default_mark)
-            rows = daily_refresh(spark, landings, tickers, table, settings, child(run_root, "runs", day.isoformat()))
+            settings = RefreshSettings(instant(day), zone, default_mark)
+            rows = daily_refresh(spark, landings, tickers, table, settings, child(run_root, "runs", day.isoformat()),
+                                 facts)
             rows.withColumn("run_date", F.lit(day)).write.mode("append").parquet(appended_path)
             spark.createDataFrame([(day,)], "run_date date").write.mode("append").parquet(log_path)
         day += dt.timedelta(days=1)
@@ -410,11 +439,14 @@ def monthly_backfill(spark: SparkSession, landings: DataFrame, tickers: DataFram
     log = _read_or_none(spark, log_path)
     done = {r["step"] for r in log.select("step").collect()} if log is not None else set()
     base = RefreshSettings(as_of, zone, mark)
+    # Every step sees the same landings, so the bodies are parsed once.
+    facts = _parsed_once(spark, landings, as_of, child(run_root, "facts"))
     for step in steps:
         if step in done:
             continue
         settings = replace(base, today_override=step)
-        refresh_with_lookback(spark, landings, tickers, table, settings, child(run_root, "steps", step.isoformat()))
+        refresh_with_lookback(spark, landings, tickers, table, settings, child(run_root, "steps", step.isoformat()),
+                              facts)
         spark.createDataFrame([(step,)], "step date").write.mode("append").parquet(log_path)
     return table.read()
 
