@@ -614,3 +614,29 @@ SELECT timezone('UTC', date_trunc('hour', fetched_at AT TIME ZONE 'UTC')) AS win
        count(*) FILTER (usable) AS usable, count(*) FILTER (rate_limited) AS rate_limited
 FROM calls GROUP BY 1
 """
+
+# ---------------------------------------------------------------- universe
+# Requests for the symbols tracked on 2024-11-30.  Form encoding differs from
+# url_encode in three characters: a space becomes '+', '*' stays, '~' is encoded.
+REQUEST_PLAN = r"""
+SELECT symbol,
+       'https://quotes.example/query?function=TIME_SERIES_DAILY&symbol='
+         || replace(replace(replace(url_encode(symbol), '~', '%7E'), '%20', '+'), '%2A', '*')
+         || '&outputsize=full' AS url
+FROM (SELECT DISTINCT symbol FROM tickers
+      WHERE added_on <= DATE '2024-11-30' AND (removed_on IS NULL OR removed_on > DATE '2024-11-30'))
+"""
+
+# Of several rows of one symbol, the smallest (name, category, exchange), NULLs first.
+SYMBOL_UNIVERSE = r"""
+WITH tracked AS (
+  SELECT symbol, name, category, exchange,
+         {'n0': name IS NOT NULL, 'n': coalesce(name, ''), 'c0': category IS NOT NULL, 'c': coalesce(category, ''),
+          'e0': exchange IS NOT NULL, 'e': coalesce(exchange, '')} AS row_order
+  FROM tickers
+  WHERE added_on <= DATE '2024-11-30' AND (removed_on IS NULL OR removed_on > DATE '2024-11-30')
+)
+SELECT symbol, arg_min(name, row_order) AS name, arg_min(category, row_order) AS category,
+       arg_min(exchange, row_order) AS exchange
+FROM tracked GROUP BY symbol
+"""

@@ -46,6 +46,8 @@ CASES = {
     "bar_sanity_violations": reference.BAR_SANITY_VIOLATIONS,
     "missing_symbol_days": reference.MISSING_SYMBOL_DAYS,
     "late_landings": reference.LATE_LANDINGS,
+    "request_plan": reference.REQUEST_PLAN,
+    "symbol_universe": reference.SYMBOL_UNIVERSE,
     "request_refresh_plans": reference.REQUEST_REFRESH_PLANS,
     "pending_calendar": reference.PENDING_CALENDAR,
     "ingest_landings": reference.INGEST_LANDINGS,
