@@ -29,13 +29,16 @@ def pin_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set up locally when missing."""
+    """The cluster's shared checkpoint folder, set up locally when missing.
+
+    ``spark.checkpoint.dir`` cannot be changed on a running session, so when
+    it is missing a private temporary folder is registered with
+    ``SparkContext.setCheckpointDir`` instead (local sessions and tests only).
+    """
     base = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="quoteloom-")
-        spark.conf.set(_CHECKPOINT_KEY, base)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quoteloom-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 
