@@ -64,6 +64,11 @@ def empty_serving(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SERVED_SCHEMA)
 
 
+def empty_staged(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "date date, symbol string, open double, close double, high double, "
+                                     "low double, volume double, avg_price double")
+
+
 # --------------------------------------------------------------------- stages
 
 
@@ -137,9 +142,9 @@ class RunFolders:
         return child(self.root, name)
 
 
-def write_status(spark: SparkSession, table: ServingTable, settings: RefreshSettings, run: RunFolders):
+def write_status(spark: SparkSession, served: DataFrame, settings: RefreshSettings, run: RunFolders):
     """Write the run status where later stages read it, and return it."""
-    refresh_status(table.read(), settings.as_of, settings.zone, settings.default_mark, settings.max_days) \
+    refresh_status(served, settings.as_of, settings.zone, settings.default_mark, settings.max_days) \
         .write.mode("overwrite").parquet(run.status)
     return spark.read.parquet(run.status).first()
 
@@ -175,7 +180,7 @@ def daily_refresh(spark: SparkSession, landings: DataFrame, tickers: DataFrame,
     appended to the serving table (none when nothing was pending).
     """
     run = RunFolders(run_dir)
-    status = write_status(spark, table, settings, run)
+    status = write_status(spark, table.read(), settings, run)
     if status["status"] != "pending":
         return empty_serving(spark)
     extract_pending_bars(landings, tickers, status["mark"], status["today"], settings.as_of, facts) \

@@ -266,11 +266,8 @@ def pending_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _staged_batch(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame | None:
     """Run status and extract; the staged batch as written, or None when not pending."""
     run = etl.RunFolders(run_dir)
-    served = read_served(spark, tables_dir)
     settings = _settings()
-    status = refresh.refresh_status(served, settings.as_of, settings.zone, settings.default_mark, settings.max_days)
-    status.write.parquet(run.status)
-    row = spark.read.parquet(run.status).first()
+    row = etl.write_status(spark, read_served(spark, tables_dir), settings, run)
     if row["status"] != "pending":
         return None
     etl.extract_pending_bars(read_landings(spark, tables_dir), read_tickers(spark, tables_dir), row["mark"],
@@ -280,17 +277,14 @@ def _staged_batch(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFra
 
 def extract_pending_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = _staged_batch(spark, tables_dir, new_run_dir(spark, "extract_pending_bars"))
-    if staged is None:
-        return spark.createDataFrame([], "date date, symbol string, open double, close double, high double, "
-                                         "low double, volume double, avg_price double")
-    return staged
+    return etl.empty_staged(spark) if staged is None else staged
 
 
 def compute_batch_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "compute_batch_averages")
     staged = _staged_batch(spark, tables_dir, run_dir)
     if staged is None:
-        staged = extract_pending_bars(spark, tables_dir)
+        staged = etl.empty_staged(spark)
     path = etl.RunFolders(run_dir).enriched
     etl.compute_batch_averages(staged).write.parquet(path)
     return spark.read.parquet(path)
