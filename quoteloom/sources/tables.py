@@ -7,6 +7,7 @@ reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,13 @@ def spread(df: DataFrame) -> DataFrame:
     over the cores; a scan of a large table already has more splits than
     cores and is left as it is, so its bodies are never shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkException):
+        # Sessions without RDD access (Spark Connect) read the scan as split.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
