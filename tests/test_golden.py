@@ -245,3 +245,47 @@ def test_small_operators(spark, tmp_path):
     (tmp_path / "BBB.json").write_text(json.dumps({"Time Series (Daily)": BBB}))
     landed = {r["symbol"]: r["body"] for r in read_landed_files(spark, str(tmp_path)).collect()}
     assert sorted(landed) == ["AAA", "BBB"] and json.loads(landed["BBB"])["Time Series (Daily)"] == BBB
+
+
+def test_restate_replaces_changed_recent_bars_and_their_averages(spark):
+    # Twelve stored days of AAA with stale averages; the vendor now has a corrected
+    # close on the newest day but one and a bar for a day stored without one.
+    start = dt.date(2024, 1, 1)
+    stored = []
+    for i in range(12):
+        day = start + dt.timedelta(days=i)
+        close = None if i == 11 else float(10 + i)
+        price = None if close is None else close
+        stored.append((dt.datetime.combine(day, dt.time(), tzinfo=UTC), "AAA", None, price, price, price, close,
+                       100.0 if close else None, price, 1.0, 1.0, 1.0, 1.0))
+    served = spark.createDataFrame(stored, SERVED_SCHEMA)
+    vendor_series = {}
+    for i in range(12):
+        c = 10 + i
+        if i == 10:
+            c = 50
+        if i == 11:
+            c = 30
+        vendor_series[(start + dt.timedelta(days=i)).isoformat()] = _bar(c, c, c, c, 100)
+    landings = _landings(spark, {"AAA": vendor_series})
+    run_dir = new_run_dir(spark, "restate")
+    table = ServingTable.create(spark, child(run_dir, "serving"), served)
+    changed = etl.restate_recent_days(spark, landings, table, None, 10, child(run_dir, "run"))
+    got = {r["date"].date(): r for r in changed.collect()}
+    closes = {start + dt.timedelta(days=i): float(10 + i) for i in range(12)}
+    closes[start + dt.timedelta(days=10)] = 50.0
+    closes[start + dt.timedelta(days=11)] = 30.0
+
+    def mean(day, n):
+        vals = [closes[d] for d in closes if day - dt.timedelta(days=n) <= d <= day]
+        return sum(vals) / len(vals)
+
+    first_change = start + dt.timedelta(days=10)
+    assert sorted(got) == [first_change, first_change + dt.timedelta(days=1)]
+    for day, r in got.items():
+        assert r["close"] == closes[day] and r["avg_price"] == closes[day]
+        for n in (3, 5, 15, 30):
+            assert abs(r[f"ma{n}"] - mean(day, n)) < 1e-9
+    after = {r["date"].date(): r for r in table.read().collect()}
+    assert len(after) == 12
+    assert after[start]["ma3"] == 1.0 and after[first_change]["close"] == 50.0
