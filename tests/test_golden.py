@@ -289,3 +289,23 @@ def test_restate_replaces_changed_recent_bars_and_their_averages(spark):
     after = {r["date"].date(): r for r in table.read().collect()}
     assert len(after) == 12
     assert after[start]["ma3"] == 1.0 and after[first_change]["close"] == 50.0
+
+
+def test_monthly_export_replaces_only_months_in_the_input(spark):
+    from quoteloom.sources.serving import export_by_month
+
+    def rows(days, close):
+        return spark.createDataFrame(
+            [(dt.datetime.combine(d, dt.time(), tzinfo=UTC), "AAA", None, close, close, close, close, 1.0, close,
+              close, close, close, close) for d in days], SERVED_SCHEMA)
+
+    jan = [dt.date(2024, 1, d) for d in (5, 6)]
+    feb = [dt.date(2024, 2, d) for d in (1, 2, 3)]
+    path = child(new_run_dir(spark, "export"), "by_month")
+    export_by_month(spark, rows(jan + feb, 1.0), path)
+    out = export_by_month(spark, rows(feb[:1], 2.0), path).collect()
+    got = sorted((r["date"].date(), r["close"], r["month"]) for r in out)
+    assert got == [(jan[0], 1.0, dt.date(2024, 1, 1)), (jan[1], 1.0, dt.date(2024, 1, 1)),
+                   (feb[0], 2.0, dt.date(2024, 2, 1))]
+    again = export_by_month(spark, rows(feb[:1], 2.0), path).collect()
+    assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in out)
