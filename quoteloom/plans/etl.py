@@ -163,7 +163,8 @@ def load_new_batch(spark: SparkSession, table: ServingTable, enriched: DataFrame
     mark = table.read().agg(F.max(F.to_date("date"))).first()[0] or default_mark
     if not n or batch_max is None or batch_max <= mark:
         return empty_serving(spark)
-    checked = broken_rules(enriched)
+    broken_rules(enriched).write.mode("overwrite").parquet(run.checked)
+    checked = spark.read.parquet(run.checked)
     checked.where(F.size("rules") > 0).select("date", "symbol", F.explode("rules").alias("rule")) \
         .write.mode("overwrite").parquet(run.rejected)
     serving_form(checked.where(F.size("rules") == 0)).write.mode("overwrite").parquet(run.appended)
