@@ -1,0 +1,129 @@
+"""A bit-wise context-mixing model of how words are spelled.
+
+A word is coded bit by bit, with a space at its end.  Several predictors count
+the bits that followed the last 2, 3, 4 or 6 letters, each in a hashed table of
+fixed size.  Logistic mixing joins their forecasts with weights that are chosen
+by how much the long contexts have seen and refined after every batch of words;
+a last table corrects forecasts that prove too sure or too timid.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from quoteloom.llm.words import scramble
+
+ORDERS = (2, 3, 4, 6)
+SLOT_BITS = 19
+GATES = 4 * 4 * 8
+STEPS = 33
+BATCH_BYTES = 1 << 18
+
+_ROLL = np.uint64(0x100000001B3)
+
+
+def empty_counts() -> np.ndarray:
+    return np.zeros((len(ORDERS), 1 << SLOT_BITS, 2), np.float32)
+
+
+def _squash(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
+
+
+class Letters:
+    """The bytes of a batch of words, each with the hashes of the letters before it."""
+
+    def __init__(self, words: list[bytes]):
+        self.codes = np.frombuffer(b" ".join([*words, b""]), np.uint8)
+        lengths = np.array([len(word) + 1 for word in words])
+        self.starts = np.cumsum(lengths) - lengths
+        place = np.arange(len(self.codes)) - np.repeat(self.starts, lengths)
+        self.contexts, context = [], np.zeros(len(self.codes), np.uint64)
+        for k in range(1, max(ORDERS) + 1):
+            before = np.zeros(len(self.codes), np.uint64)
+            before[k:] = self.codes[:-k]
+            before[place < k] = 0
+            context = (context + before + np.uint64(1)) * _ROLL
+            if k in ORDERS:
+                self.contexts.append(scramble(context))
+
+    def bits(self):
+        """Per bit, from the highest: its number, its values, and its slot in each table."""
+        for i in range(8):
+            node = (self.codes.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - i)
+            slots = [(scramble(context + node) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for context in self.contexts]
+            yield i, (self.codes >> (7 - i)) & 1, slots
+
+
+def batches(words: list[bytes]):
+    batch, size = [], 0
+    for word in words:
+        batch.append(word)
+        size += len(word) + 1
+        if size >= BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def count_bits(words: list[bytes], counts: np.ndarray) -> None:
+    """Add the bits of some words to the predictors' counts."""
+    for batch in batches(words):
+        for _, bit, slots in Letters(batch).bits():
+            for table, slot in zip(counts, slots):
+                np.add.at(table.reshape(-1), slot * 2 + bit, np.float32(1))
+
+
+class Mixer:
+    def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None, hits: np.ndarray | None = None):
+        self.counts = counts
+        self.weights = np.full((GATES, len(ORDERS)), 0.35) if weights is None else weights
+        # Per bit and forecast: ones and all, first as if each forecast had been right.
+        even = _squash(np.linspace(-8, 8, STEPS))
+        self.hits = np.tile(np.stack([even, np.ones(STEPS)], axis=1) * 20, (8, 1, 1)) if hits is None else hits
+
+    def forecast(self, i: int, slots: list[np.ndarray], known: np.ndarray | None = None):
+        """Probability of a one, with what is needed to learn from the outcome.
+
+        ``known`` gives the bits of words that the counts hold already: each is
+        taken out of the counts that forecast it.
+        """
+        inputs, seen = [], []
+        for table, slot in zip(self.counts, slots):
+            pair = table[slot]
+            zeros, ones = pair[:, 0], pair[:, 1]
+            if known is not None:
+                zeros, ones = np.maximum(zeros - (1 - known), 0), np.maximum(ones - known, 0)
+            inputs.append(np.log((ones + 0.02) / (zeros + 0.02)))
+            seen.append(zeros + ones)
+        inputs = np.stack(inputs, axis=1)
+        gate = (np.digitize(seen[-1], (1, 3, 20)) * 4 + np.digitize(seen[-2], (1, 3, 20))) * 8 + i
+        mixed = np.clip((inputs * self.weights[gate]).sum(axis=1), -7.99, 7.99)
+        step = np.rint((mixed + 8) * (STEPS - 1) / 16).astype(int)
+        ones, total = self.hits[i, step].T
+        p = np.clip((_squash(mixed) + ones / total) / 2, 1e-5, 1 - 1e-5)
+        return p, inputs, gate, mixed, step
+
+    def learn(self, words: list[bytes], rate: float = 0.1) -> None:
+        """Refine weights and corrections on words that the counts hold."""
+        for batch in batches(words):
+            for i, bit, slots in Letters(batch).bits():
+                _, inputs, gate, mixed, step = self.forecast(i, slots, bit)
+                error = (bit - _squash(mixed))[:, None] * inputs
+                seen = np.bincount(gate, minlength=GATES)
+                slope = np.stack([np.bincount(gate, column, GATES) for column in error.T], axis=1)
+                self.weights += rate * 10 * slope / (seen + 10)[:, None]
+                self.hits[i, :, 0] += np.bincount(step, bit, STEPS)
+                self.hits[i, :, 1] += np.bincount(step, minlength=STEPS)
+
+    def log10_probabilities(self, words: list[bytes]) -> np.ndarray:
+        found = [np.empty(0)]
+        for batch in batches(words):
+            letters = Letters(batch)
+            total = np.zeros(len(letters.codes))
+            for i, bit, slots in letters.bits():
+                p = self.forecast(i, slots)[0]
+                total += np.log10(np.where(bit, p, 1 - p))
+            found.append(np.add.reduceat(total, letters.starts))
+        return np.concatenate(found)
