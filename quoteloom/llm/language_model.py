@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from quoteloom.llm.spelling_model import GATES, ORDERS, SLOT_BITS, STEPS, Mixer,
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 CLASSES = 16
-COMMON_SHARE = 1 / 100_000
+COMMON_SHARE = 1 / 1_000_000
 SPELLING_SHARE = 0.9
 END = "\n"  # ends a text; no word holds it
 
@@ -41,36 +42,29 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(FOLDS)) == HELD_OUT_FOLD, F.lit(False))
 
 
-def _tokens(text: bytes | None) -> Counter:
-    counts = Counter((text or b"").lower().split())
-    counts[b"\n"] = 1
-    return counts
+def _words(text: bytes | None) -> list[bytes]:
+    return [*(text or b"").lower().split(), b"\n"]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of each language with their uses in training and in all documents."""
-    trained: Counter = Counter()
-    tested: Counter = Counter()
+    counters: defaultdict[tuple[int, bool], Counter] = defaultdict(Counter)
 
     def flush():
-        keys = trained.keys() | tested.keys()
-        words, classes = zip(*keys) if keys else ((), ())
-        batch = pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary()).cast(pa.string()), pa.array(classes, pa.int32()),
-             pa.array([trained[key] for key in keys], pa.int64()),
-             pa.array([trained[key] + tested[key] for key in keys], pa.int64())], ["word", "class", "trained", "seen"])
-        trained.clear()
-        tested.clear()
-        return batch
+        parts = [pa.RecordBatch.from_arrays(
+            [pa.array(counter.keys(), pa.binary()).cast(pa.string()), pa.array(np.full(len(counter), group, np.int32)),
+             pa.array(np.fromiter(counter.values(), np.int64, len(counter)) * (not held)),
+             pa.array(counter.values(), pa.int64())], ["word", "class", "trained", "seen"])
+            for (group, held), counter in counters.items()]
+        counters.clear()
+        return parts
 
     for batch in batches:
         for text, group, held in zip(batch.column("text").cast(pa.binary()), batch.column("class").to_pylist(), batch.column("held_out").to_pylist()):
-            to = tested if held else trained
-            for word, n in _tokens(text.as_py()).items():
-                to[word, group] += n
-            if len(trained) + len(tested) > 400_000:
-                yield flush()
-    yield flush()
+            counters[group, held].update(_words(text.as_py()))
+        if sum(map(len, counters.values())) > 400_000:
+            yield from flush()
+    yield from flush()
 
 
 def _learn_spelling(lexicon: DataFrame) -> Mixer:
@@ -108,7 +102,7 @@ def _learn_spelling(lexicon: DataFrame) -> Mixer:
     if not len(values) or not values[0]:
         return Mixer(counts)
     weights, hits = np.split(values[1:] / values[0], [GATES * len(ORDERS)])
-    return Mixer(counts, weights.reshape(GATES, len(ORDERS)), hits.reshape(8, STEPS, 2))
+    return Mixer(counts, weights.reshape(len(ORDERS), GATES), hits.reshape(8, STEPS, 2))
 
 
 def _discount(once: int, twice: int) -> float:
@@ -137,6 +131,7 @@ def score_texts(documents: DataFrame, language: str | None = "lang") -> DataFram
     total, distinct, once, twice, seen = map(int, sizes)
     by_class = {row["class"]: (row["uses"], row["words"]) for row in lexicon.select(F.inline("classes")).where("uses > 0")
                 .groupBy("class").agg(F.sum("uses").alias("uses"), F.count("*").alias("words")).collect()}
+    class_uses = np.array([by_class.get(z, (1, 0))[0] for z in range(CLASSES)])
     discount = _discount(once, twice)
     shared = lexicon.sparkSession.sparkContext.broadcast(_learn_spelling(lexicon))
 
@@ -150,42 +145,39 @@ def score_texts(documents: DataFrame, language: str | None = "lang") -> DataFram
             for z in range(CLASSES):
                 uses, kinds = by_class.get(z, (0, 0))
                 scores[:, z] = low * (discount * kinds / uses if uses else 1)
-            for i, classes in enumerate(batch.column("classes").to_pylist()):
-                for entry in classes:
-                    if entry["uses"]:
-                        scores[i, entry["class"]] += (entry["uses"] - discount) / by_class[entry["class"]][0]
+            classes = batch.column("classes")
+            owner, entries = classes.value_parent_indices().to_numpy(), classes.flatten()
+            z, uses = entries.field("class").to_numpy(), entries.field("uses").to_numpy()
+            owner, z, uses = (x[uses > 0] for x in (owner, z, uses))
+            np.add.at(scores, (owner, z), (uses - discount) / class_uses[z])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("word"), batch.column("trained"), batch.column("seen"),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * CLASSES, pa.int32()), pa.array(np.log10(scores).astype(np.float32).ravel()))],
                 ["word", "trained", "seen", "scores"])
 
     scored = written(lexicon.mapInArrow(give_scores, "word string, trained long, seen long, scores array<float>"), "language_model")
-    base = lambda uses: math.log10((uses + 1) / (total + distinct + 1))
-    common = lexicon.sparkSession.sparkContext.broadcast(
-        {row["word"].encode(): (row["trained"] > 0, base(row["trained"]), np.array(row["scores"], np.float32))
-         for row in scored.where(F.col("seen") >= max(1, math.ceil(COMMON_SHARE * seen))).select("word", "trained", "scores").toLocalIterator()})
+    frequent = (scored.where(F.col("seen") >= max(1, math.ceil(COMMON_SHARE * seen)))
+                .select(F.col("word").cast("binary").alias("word"), "trained", "scores").toArrow())
+    trained = frequent.column("trained").to_numpy()
+    common = lexicon.sparkSession.sparkContext.broadcast((
+        {word: i for i, word in enumerate(frequent.column("word").to_pylist())},
+        np.append(trained > 0, False), np.append(np.log10((trained + 1) / (total + distinct + 1)), 0),
+        np.append(frequent.column("scores").combine_chunks().flatten().to_numpy().reshape(-1, CLASSES), np.zeros((1, CLASSES)), axis=0)))
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over common words, on the first of the rows for a document's other words."""
-        lookup = common.value
+        number, known, by_base, by_model = common.value
         for batch in batches:
             rows: list[tuple] = []
             for row, doc_id, text, held, z in zip(*(batch.column(name) for name in ("row", "doc_id", "text", "held_out", "class"))):
-                n_tokens = n_known = 0
-                by_base, by_model, rare = 0.0, 0.0, []
+                words = _words((text.as_py() or "").encode())
+                places = np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
                 row, z = row.as_py(), z.as_py()
-                for word, n in _tokens((text.as_py() or "").encode()).items():
-                    n_tokens += n
-                    found = lookup.get(word)
-                    if found is None:
-                        rare.append((word.decode(), n))
-                    else:
-                        n_known += n * found[0]
-                        by_base += n * found[1]
-                        by_model += n * found[2].item(z)
-                word, n = rare[0] if rare else (f"{END}{row}", 0)  # a key that no word has
-                rows.append((row, doc_id.as_py(), held.as_py(), z, n_tokens, n_known, by_base, by_model, word, n))
-                rows.extend((row, None, None, z, 0, 0, 0.0, 0.0, word, n) for word, n in rare[1:])
+                rare = Counter([words[i] for i in np.flatnonzero(places < 0)]) or {b"\n%d" % row: 0}  # a key that no word has
+                sums = (len(words), int(known[places].sum()), float(by_base[places].sum()), float(by_model[places, z].sum()))
+                for word, n in rare.items():
+                    rows.append((row, doc_id.as_py(), held.as_py(), z, *sums, word, n))
+                    sums = (0, 0, 0.0, 0.0)
                 if len(rows) > 50_000:
                     yield _records(rows)
                     rows = []
@@ -202,7 +194,8 @@ def score_texts(documents: DataFrame, language: str | None = "lang") -> DataFram
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
+    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.binary()}
     fields = [field.split() for field in _PARTIAL.split(", ")]
     columns = list(zip(*rows)) or [()] * len(fields)
-    return pa.RecordBatch.from_arrays([pa.array(column, kinds[kind]) for column, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
+    arrays = [pa.array(column, kinds[kind]) for column, (_, kind) in zip(columns, fields)]
+    return pa.RecordBatch.from_arrays([x.cast(pa.string()) if x.type == pa.binary() else x for x in arrays], [name for name, _ in fields])

@@ -20,6 +20,9 @@ STEPS = 33
 BATCH_BYTES = 1 << 18
 
 _ROLL = np.uint64(0x100000001B3)
+_NODE = np.uint64(0xC2B2AE3D27D4EB4F)
+_SLOT = np.uint64(0x9E3779B97F4A7C15)
+_SEEN = (1, 3, 20)  # steps of how often a context occurred
 
 
 def empty_counts() -> np.ndarray:
@@ -50,8 +53,8 @@ class Letters:
     def bits(self):
         """Per bit, from the highest: its number, its values, and its slot in each table."""
         for i in range(8):
-            node = (self.codes.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - i)
-            slots = [(scramble(context + node) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for context in self.contexts]
+            node = ((self.codes.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - i)) * _NODE
+            slots = [(((context + node) * _SLOT) >> np.uint64(64 - SLOT_BITS)).view(np.int64) for context in self.contexts]
             yield i, (self.codes >> (7 - i)) & 1, slots
 
 
@@ -75,55 +78,64 @@ def count_bits(words: list[bytes], counts: np.ndarray) -> None:
                 np.add.at(table.reshape(-1), slot * 2 + bit, np.float32(1))
 
 
+def _forecast(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + np.float32(0.02)) / (zeros + np.float32(0.02)))
+
+
+def _level(seen: np.ndarray) -> np.ndarray:
+    return sum((seen >= step).astype(np.int64) for step in _SEEN)
+
+
 class Mixer:
+    """Joins the predictors' forecasts; a forecast is the logarithm of the odds of a one."""
+
     def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None, hits: np.ndarray | None = None):
         self.counts = counts
-        self.weights = np.full((GATES, len(ORDERS)), 0.35) if weights is None else weights
+        self.weights = np.full((len(ORDERS), GATES), 0.35, np.float32) if weights is None else weights.astype(np.float32)
         # Per bit and forecast: ones and all, first as if each forecast had been right.
         even = _squash(np.linspace(-8, 8, STEPS))
         self.hits = np.tile(np.stack([even, np.ones(STEPS)], axis=1) * 20, (8, 1, 1)) if hits is None else hits
 
-    def forecast(self, i: int, slots: list[np.ndarray], known: np.ndarray | None = None):
-        """Probability of a one, with what is needed to learn from the outcome.
+    def _mix(self, inputs: list[np.ndarray], gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mixed = sum(x * w[gate] for x, w in zip(inputs, self.weights))
+        mixed = np.clip(mixed, -7.99, 7.99)
+        return mixed, np.rint((mixed + 8) * ((STEPS - 1) / 16)).astype(np.int64)
+
+    def learn(self, words: list[bytes], rate: float = 0.2) -> None:
+        """Refine weights and corrections on words that the counts hold.
 
-        ``known`` gives the bits of words that the counts hold already: each is
-        taken out of the counts that forecast it.
+        Each word's own bits are first taken out of the counts that forecast them.
         """
-        inputs, seen = [], []
-        for table, slot in zip(self.counts, slots):
-            pair = table[slot]
-            zeros, ones = pair[:, 0], pair[:, 1]
-            if known is not None:
-                zeros, ones = np.maximum(zeros - (1 - known), 0), np.maximum(ones - known, 0)
-            inputs.append(np.log((ones + 0.02) / (zeros + 0.02)))
-            seen.append(zeros + ones)
-        inputs = np.stack(inputs, axis=1)
-        gate = (np.digitize(seen[-1], (1, 3, 20)) * 4 + np.digitize(seen[-2], (1, 3, 20))) * 8 + i
-        mixed = np.clip((inputs * self.weights[gate]).sum(axis=1), -7.99, 7.99)
-        step = np.rint((mixed + 8) * (STEPS - 1) / 16).astype(int)
-        ones, total = self.hits[i, step].T
-        p = np.clip((_squash(mixed) + ones / total) / 2, 1e-5, 1 - 1e-5)
-        return p, inputs, gate, mixed, step
-
-    def learn(self, words: list[bytes], rate: float = 0.1) -> None:
-        """Refine weights and corrections on words that the counts hold."""
         for batch in batches(words):
             for i, bit, slots in Letters(batch).bits():
-                _, inputs, gate, mixed, step = self.forecast(i, slots, bit)
-                error = (bit - _squash(mixed))[:, None] * inputs
+                inputs, gate = [], np.int64(0)
+                for k, (table, slot) in enumerate(zip(self.counts, slots)):
+                    zeros, ones = table[slot].T
+                    zeros, ones = np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)
+                    inputs.append(_forecast(zeros, ones))
+                    if k >= len(ORDERS) - 2:
+                        gate = gate * 4 + _level(zeros + ones)
+                gate = gate * 8 + i
+                mixed, step = self._mix(inputs, gate)
+                error = bit - _squash(mixed)
                 seen = np.bincount(gate, minlength=GATES)
-                slope = np.stack([np.bincount(gate, column, GATES) for column in error.T], axis=1)
-                self.weights += rate * 10 * slope / (seen + 10)[:, None]
+                for weight, column in zip(self.weights, inputs):
+                    weight += rate * np.bincount(gate, error * column, GATES) / (seen + 10)
                 self.hits[i, :, 0] += np.bincount(step, bit, STEPS)
                 self.hits[i, :, 1] += np.bincount(step, minlength=STEPS)
 
     def log10_probabilities(self, words: list[bytes]) -> np.ndarray:
+        forecasts = [_forecast(*table.T) for table in self.counts]
+        levels = [_level(table.sum(axis=1)).astype(np.uint8) for table in self.counts[-2:]]
+        rate = self.hits[:, :, 0] / self.hits[:, :, 1]
         found = [np.empty(0)]
         for batch in batches(words):
             letters = Letters(batch)
             total = np.zeros(len(letters.codes))
             for i, bit, slots in letters.bits():
-                p = self.forecast(i, slots)[0]
-                total += np.log10(np.where(bit, p, 1 - p))
+                gate = (levels[0][slots[-2]].astype(np.int64) * 4 + levels[1][slots[-1]]) * 8 + i
+                mixed, step = self._mix([table[slot] for table, slot in zip(forecasts, slots)], gate)
+                one = np.clip((_squash(mixed) + rate[i, step]) / 2, 1e-5, 1 - 1e-5)
+                total += np.log10(np.where(bit, one, 1 - one))
             found.append(np.add.reduceat(total, letters.starts))
         return np.concatenate(found)
