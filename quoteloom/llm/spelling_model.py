@@ -18,6 +18,7 @@ SLOT_BITS = 19
 GATES = 4 * 4 * 8
 STEPS = 33
 BATCH_BYTES = 1 << 18
+LEARN_BYTES = 1 << 15  # after so many bytes the weights are refined
 
 _ROLL = np.uint64(0x100000001B3)
 _NODE = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -58,12 +59,12 @@ class Letters:
             yield i, (self.codes >> (7 - i)) & 1, slots
 
 
-def batches(words: list[bytes]):
+def batches(words: list[bytes], limit: int = BATCH_BYTES):
     batch, size = [], 0
     for word in words:
         batch.append(word)
         size += len(word) + 1
-        if size >= BATCH_BYTES:
+        if size >= limit:
             yield batch
             batch, size = [], 0
     if batch:
@@ -106,7 +107,7 @@ class Mixer:
 
         Each word's own bits are first taken out of the counts that forecast them.
         """
-        for batch in batches(words):
+        for batch in batches(words, LEARN_BYTES):
             for i, bit, slots in Letters(batch).bits():
                 inputs, gate = [], np.int64(0)
                 for k, (table, slot) in enumerate(zip(self.counts, slots)):
