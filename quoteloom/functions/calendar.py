@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 
 # Entries of the zone database that are not zone names Spark can use.
-_NOT_ZONES = {"Factory", "localtime", "posixrules", "ROC"}
+_NOT_ZONES = {"Factory", "localtime", "posixrules"}
+# Zone names that Spark knows by another name only.
+_ALIASES = {"ROC": "Asia/Taipei"}
 
 
 @lru_cache(maxsize=1)
@@ -40,6 +42,8 @@ def check_zone(zone: str) -> str:
 def local_clock(instant: Column, zone: Column | str) -> Column:
     """Wall-clock time of a UTC instant in ``zone``, cut to whole seconds (TIMESTAMP_NTZ)."""
     z = F.lit(zone) if isinstance(zone, str) else zone
+    for alias, name in _ALIASES.items():
+        z = F.when(z == alias, F.lit(name)).otherwise(z)
     return F.date_trunc("second", F.from_utc_timestamp(instant, z)).cast("timestamp_ntz")
 
 

@@ -1,10 +1,11 @@
 """Column expressions that parse and judge vendor response bodies.
 
-A body is parsed once with ``from_json`` into a struct (metadata map, series
-map of field maps, rate-limit note).  ``from_json`` flags any body it cannot
-fit into that struct in a corrupt-record field; only for those rows, which are
-short error pages in practice, is the body looked at a second time to tell
-broken JSON from a valid object of another shape.  Everything stays inside
+A body is parsed once with ``from_json`` into a struct (metadata, series map of
+field maps).  It is parsed as the only element of a list, so text after the
+object or a second object makes it invalid.  ``from_json`` flags any body it
+cannot fit into that struct in a corrupt-record field; only for those rows,
+which are short error pages in practice, is the body looked at a second time to
+tell broken JSON from a valid object of another shape.  Everything stays inside
 Spark's generated code: no Python runs per row.
 """
 
@@ -13,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quoteloom.schemas import BODY_SCHEMA, CORRUPT_COLUMN, META_KEY, SERIES_KEY
+from quoteloom.schemas import BODY_COLUMN, CORRUPT_COLUMN, META_KEY, SERIES_KEY, WRAPPED_BODY_SCHEMA
 
 # A decimal number: optional sign, digits with an optional fraction, an
 # optional exponent, no white space.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A zero-padded calendar date key, yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The one non-numeric value a series field may hold; it reads as NULL.
 NOT_A_NUMBER = "NaN"
 
@@ -27,13 +28,30 @@ NOT_A_NUMBER = "NaN"
 REASONS = ("http_error", "empty_body", "malformed_json", "missing_series", "bad_number")
 
 _SERIES_PATH = "$['" + SERIES_KEY + "']"
-_META_SYMBOL_PATH = "$['" + META_KEY + "']['2. Symbol']"
-_META_REFRESHED_PATH = "$['" + META_KEY + "']['3. Last Refreshed']"
+_META_PATH = "$['" + META_KEY + "']"
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+
+
+def _wrapped(body: Column) -> Column:
+    return F.concat(F.lit(f'{{"{BODY_COLUMN}":['), body, F.lit("]}"))
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a struct; ``_corrupt_body`` is set when it does not fit."""
-    return F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    """The body as the one element of a list; ``_corrupt_body`` is set when it does not fit."""
+    return F.from_json(_wrapped(body), WRAPPED_BODY_SCHEMA, _STRICT)
+
+
+def _is_one_object(body: Column) -> Column:
+    """Whether a body is one valid JSON object of any shape."""
+    elements = F.from_json(_wrapped(body), f"{BODY_COLUMN} array<string>, {CORRUPT_COLUMN} string", _STRICT)
+    valid = elements[CORRUPT_COLUMN].isNull() & (F.size(elements[BODY_COLUMN]) == 1)
+    return F.coalesce(valid & body.rlike(r"\A\s*\{"), F.lit(False))
+
+
+def _text_member(json: Column, name: str) -> Column:
+    """A member of a JSON object if it is a string, else NULL."""
+    value = F.try_variant_get(F.try_parse_json(json), f"$['{name}']", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def iso_date(text: Column) -> Column:
@@ -58,13 +76,15 @@ def judged(body: Column, http_status: Column, parsed: Column) -> dict[str, Colum
 
     ``parsed`` must be ``parse_body(body)``, computed once by the caller.
     Returns columns ``reason`` (NULL when usable), ``n_entries``,
-    ``meta_symbol``, ``last_refreshed`` and ``rate_limited``.
+    ``meta_symbol``, ``last_refreshed``, ``rate_limited`` and ``series``.
     """
-    corrupt = parsed[CORRUPT_COLUMN].isNotNull()
-    series = parsed[SERIES_KEY]
+    one = F.get(parsed[BODY_COLUMN], F.lit(0))
+    fits = parsed[CORRUPT_COLUMN].isNull() & (F.size(parsed[BODY_COLUMN]) == 1) & one.isNotNull()
+    corrupt = ~F.coalesce(fits, F.lit(False))
+    series = one[SERIES_KEY]
     # Only bodies from_json could not fit are parsed again.
-    raw_series = F.when(corrupt, F.get_json_object(body, _SERIES_PATH))
-    is_object = parsed.isNotNull() & (~corrupt | F.json_object_keys(body).isNotNull())
+    is_object = ~corrupt | _is_one_object(body)
+    raw_series = F.when(corrupt & is_object, F.get_json_object(body, _SERIES_PATH))
     series_is_object = F.when(~corrupt, series.isNotNull()).otherwise(
         F.coalesce(F.ltrim(raw_series).startswith("{"), F.lit(False))
     )
@@ -81,19 +101,14 @@ def judged(body: Column, http_status: Column, parsed: Column) -> dict[str, Colum
         F.when(series_is_object, F.size(F.json_object_keys(raw_series)))
     )
     n_entries = F.when(series.isNotNull() | raw_series.isNotNull(), n_entries)
-    meta_symbol = F.when(~corrupt, parsed[META_KEY]["2. Symbol"]).otherwise(
-        F.when(is_object, F.get_json_object(body, _META_SYMBOL_PATH))
-    )
-    refreshed = F.when(~corrupt, parsed[META_KEY]["3. Last Refreshed"]).otherwise(
-        F.when(is_object, F.get_json_object(body, _META_REFRESHED_PATH))
-    )
-    rate_limited = F.when(~corrupt, parsed["Note"].isNotNull()).otherwise(
-        F.coalesce(F.array_contains(F.json_object_keys(body), "Note"), F.lit(False))
-    )
+    meta = F.when(~corrupt, one[META_KEY]).when(is_object, F.get_json_object(body, _META_PATH))
+    # The keys are listed only where the text can hold such a member.
+    rate_limited = F.when(body.contains('"Note"'), F.array_contains(F.json_object_keys(body), "Note"))
     return {
         "reason": reason,
         "n_entries": n_entries.cast("int"),
-        "meta_symbol": meta_symbol,
-        "last_refreshed": iso_date(refreshed),
+        "meta_symbol": _text_member(meta, "2. Symbol"),
+        "last_refreshed": iso_date(_text_member(meta, "3. Last Refreshed")),
         "rate_limited": F.coalesce(rate_limited & is_object, F.lit(False)),
+        "series": series,
     }

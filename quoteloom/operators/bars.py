@@ -83,14 +83,14 @@ def dense_daily_bars(latest: DataFrame) -> DataFrame:
 
 
 def market_holidays(bars: DataFrame) -> DataFrame:
-    """Weekdays in the overall span of bars on which no symbol has a bar."""
-    trading = bars.select("date").distinct()
-    span = trading.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    weekdays = calendar.where(~F.dayofweek("date").isin(1, 7))
-    return weekdays.join(trading, "date", "left_anti").select(
-        "date", F.date_format("date", "EEEE").alias("weekday")
-    )
+    """Weekdays in the overall span of bars on which no symbol has a bar.
+
+    The distinct dates are gathered into one row, which the calendar bounds.
+    """
+    trading = bars.agg(F.collect_set("date").alias("days")).where(F.size("days") > 0)
+    calendar = F.sequence(F.array_min("days"), F.array_max("days"))
+    closed = trading.select(F.explode(F.array_except(calendar, "days")).alias("date"))
+    return closed.where(~F.dayofweek("date").isin(1, 7)).select("date", F.date_format("date", "EEEE").alias("weekday"))
 
 
 def missing_symbol_days(latest: DataFrame) -> DataFrame:

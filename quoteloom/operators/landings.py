@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.bars import mid_price, normalized_symbol
 from quoteloom.functions.payloads import iso_date, judged, measure, parse_body
-from quoteloom.schemas import BAR_FIELDS, MEASURES, SERIES_KEY
+from quoteloom.schemas import BAR_FIELDS, MEASURES
 
 _LANDING_KEYS = ["landing_id", "symbol", "fetched_at", "landed_at", "http_status", "output_size"]
 
@@ -58,7 +58,7 @@ def judge_landings(landings: DataFrame) -> DataFrame:
         verdict["meta_symbol"].alias("meta_symbol"),
         verdict["last_refreshed"].alias("last_refreshed"),
         verdict["rate_limited"].alias("rate_limited"),
-        F.col("_parsed")[SERIES_KEY].alias("series"),
+        verdict["series"].alias("series"),
     )
 
 
@@ -175,12 +175,16 @@ def bars_on_grid(bars: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def bar_revisions(landings: DataFrame) -> DataFrame:
-    """(symbol, date) keys whose bar changed between landings."""
+    """(symbol, date) keys whose bar changed between landings.
+
+    Repeated landings change no set and no oldest or newest bar, so the bars go
+    straight into one aggregation.
+    """
     version = F.struct(*MEASURES)
     rank = newest_first_rank()
-    stats = payload_bars(landings).groupBy("symbol", "date").agg(
+    stats = bar_rows(landings).groupBy("symbol", "date").agg(
         F.size(F.collect_set(version)).cast("bigint").alias("versions"),
-        F.count(F.lit(1)).alias("landings"),
+        F.size(F.collect_set("landing_id")).cast("bigint").alias("landings"),
         F.min_by("close", rank).alias("first_close"),
         F.max_by("close", rank).alias("last_close"),
         F.min("fetched_at").alias("first_fetched_at"),
@@ -202,15 +206,18 @@ def symbol_mismatch(landings: DataFrame) -> DataFrame:
 
 
 def landing_series_span(landings: DataFrame) -> DataFrame:
-    """What each usable landing covers: bar count, oldest/newest date, fetch-day bar."""
-    return (
-        bar_rows(landings)
-        .distinct()
-        .groupBy("landing_id", "symbol", "output_size")
-        .agg(
-            F.count(F.lit(1)).alias("bars"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.max(F.col("date") == F.to_date("fetched_at")).alias("fetch_day_bar"),
-        )
-    )
+    """What each usable landing covers: bar count, oldest/newest date, fetch-day bar.
+
+    The dates are taken from the series' keys within the row; only one narrow
+    row a landing is shuffled, to drop repeated landings.
+    """
+    days = F.array_compact(F.transform(F.map_keys("series"), iso_date))
+    dated = judge_landings(landings).where(F.col("usable")).select(
+        "landing_id", "symbol", "output_size", "fetched_at", F.inline(F.array(F.struct(days.alias("days")))))
+    return dated.where(F.size("days") > 0).select(
+        "landing_id", "symbol", "output_size",
+        F.size("days").cast("bigint").alias("bars"),
+        F.array_min("days").alias("first_date"),
+        F.array_max("days").alias("last_date"),
+        F.array_contains("days", F.to_date("fetched_at")).alias("fetch_day_bar"),
+    ).distinct()

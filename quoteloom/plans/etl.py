@@ -14,7 +14,6 @@ import datetime as dt
 import zoneinfo
 from dataclasses import dataclass, field, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +35,7 @@ from quoteloom.plans.refresh import refresh_status
 from quoteloom.schemas import AVERAGE_COLUMNS, BAR_FIELDS, MEASURES, SERVED_SCHEMA, STAGED_COLUMNS
 from quoteloom.session import child
 from quoteloom.sources.serving import MONTH, ServingTable, month_of, serving_form
+from quoteloom.sources.tables import read_if_written
 
 
 @dataclass(frozen=True)
@@ -53,13 +53,6 @@ class RefreshSettings:
         return self.today_override or local_date(self.as_of, self.zone)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def empty_serving(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SERVED_SCHEMA)
 
@@ -339,7 +332,8 @@ def backfill_new_symbols(spark: SparkSession, landings: DataFrame, tickers: Data
         .where(F.length("symbol") <= MAX_SYMBOL_LENGTH)
         .join(stored, "symbol", "left_anti")
     )
-    serving_form(history_batch(landings, fresh, mark, today, settings.as_of)) \
+    asked = landings.join(fresh, "symbol", "left_semi")  # before the bodies are parsed
+    serving_form(history_batch(asked, fresh, mark, today, settings.as_of)) \
         .write.mode("overwrite").parquet(run.appended)
     appended = spark.read.schema(SERVED_SCHEMA).parquet(run.appended)
     table.append(appended)
@@ -373,11 +367,11 @@ def restate_recent_days(spark: SparkSession, landings: DataFrame, table: Serving
 # ------------------------------------------------------------ repeated runs
 
 
-def _parsed_once(spark: SparkSession, landings: DataFrame, as_of: dt.datetime, path: str) -> DataFrame:
-    """Typed landing facts written once under ``path``; a resumed run reuses them."""
-    facts = _read_or_none(spark, path)
+def _parsed_once(spark: SparkSession, landings: DataFrame, as_of: dt.datetime, after: dt.date, path: str) -> DataFrame:
+    """Typed landing facts with bars after a day, written once under ``path``; a resumed run reuses them."""
+    facts = read_if_written(spark, path)
     if facts is None:
-        landing_facts(landings, as_of).write.mode("overwrite").parquet(path)
+        landing_facts(landings, as_of, after=F.lit(after)).write.mode("overwrite").parquet(path)
         facts = spark.read.parquet(path)
     return facts
 
@@ -390,31 +384,33 @@ def catch_up_daily_runs(spark: SparkSession, landings: DataFrame, tickers: DataF
     Each run sees only landings fetched by its own instant and starts from
     the table the previous run left.  Finished days are logged, so a stopped
     catch-up resumes at the first day not yet run.  Returns every appended
-    row with the ``run_date`` of the run that appended it.
+    row with the ``run_date`` of the run that appended it, as each run staged
+    them before the append: a run stopped after it still counts.
     """
     log_path = child(run_root, "run_log")
-    appended_path = child(run_root, "appended")
-    log = _read_or_none(spark, log_path)
+    log = read_if_written(spark, log_path)
     done = {r["run_date"] for r in log.select("run_date").collect()} if log is not None else set()
 
     def instant(day: dt.date) -> dt.datetime:
         return dt.datetime.combine(day, run_time, tzinfo=zoneinfo.ZoneInfo(zone)).astimezone(dt.timezone.utc)
 
     # Bodies are parsed once for all runs; each run keeps what it could have seen.
-    facts = _parsed_once(spark, landings, instant(last), child(run_root, "facts"))
+    facts = read_if_written(spark, child(run_root, "facts"))
+    if facts is None:
+        mark = table.read().agg(F.max(F.to_date("date"))).first()[0] or default_mark
+        facts = _parsed_once(spark, landings, instant(last), mark, child(run_root, "facts"))
     day = first
     while day <= last:
         if day not in done:
             settings = RefreshSettings(instant(day), zone, default_mark)
-            rows = daily_refresh(spark, landings, tickers, table, settings, child(run_root, "runs", day.isoformat()),
-                                 facts)
-            rows.withColumn("run_date", F.lit(day)).write.mode("append").parquet(appended_path)
+            daily_refresh(spark, landings, tickers, table, settings, child(run_root, "runs", day.isoformat()), facts)
             spark.createDataFrame([(day,)], "run_date date").write.mode("append").parquet(log_path)
         day += dt.timedelta(days=1)
-    result = _read_or_none(spark, appended_path)
+    result = read_if_written(spark, child(run_root, "runs", "*", "appended"), SERVED_SCHEMA)
     if result is None:
-        return empty_serving(spark).withColumn("run_date", F.lit(None).cast("date"))
-    return result.select("run_date", *SERVED_SCHEMA.fieldNames())
+        return empty_serving(spark).select(F.lit(None).cast("date").alias("run_date"), "*")
+    run_date = F.regexp_extract("_metadata.file_path", r"/runs/([^/]+)/appended/", 1).cast("date")
+    return result.select(run_date.alias("run_date"), *SERVED_SCHEMA.fieldNames())
 
 
 def month_ends(after: dt.date, through: dt.date) -> list[dt.date]:
@@ -442,11 +438,11 @@ def monthly_backfill(spark: SparkSession, landings: DataFrame, tickers: DataFram
     final_day = local_date(as_of, zone)
     steps = [e for e in month_ends(mark, final_day) if e < final_day] + [final_day]
     log_path = child(run_root, "step_log")
-    log = _read_or_none(spark, log_path)
+    log = read_if_written(spark, log_path)
     done = {r["step"] for r in log.select("step").collect()} if log is not None else set()
     base = RefreshSettings(as_of, zone, mark)
     # Every step sees the same landings, so the bodies are parsed once.
-    facts = _parsed_once(spark, landings, as_of, child(run_root, "facts"))
+    facts = _parsed_once(spark, landings, as_of, mark, child(run_root, "facts"))
     for step in steps:
         if step in done:
             continue

@@ -21,6 +21,9 @@ from quoteloom.operators import landings as landing_ops
 from quoteloom.operators import served as served_ops
 from quoteloom.operators import universe as universe_ops
 from quoteloom.plans import etl, history, refresh
+from quoteloom.plans.bar_store import BarStore
+from quoteloom.plans.bar_store import vendor_bar_history as fill_and_read_history
+from quoteloom.plans.run_log import refresh_run_log as run_and_log
 from quoteloom.session import child, new_run_dir
 from quoteloom.sources.serving import ServingTable, export_by_month
 from quoteloom.sources.tables import read_landings, read_requests, read_served, read_tickers
@@ -47,8 +50,8 @@ LATE_THRESHOLD = dt.timedelta(hours=1)
 # Daily runs replayed by the catch-up job.
 CATCH_UP_FIRST = dt.date(2024, 11, 1)
 CATCH_UP_LAST = dt.date(2024, 11, 7)
-# Month-by-month backfill: from the first-load mark through this instant.
-BACKFILL_AS_OF = dt.datetime(2023, 6, 30, 15, 0, tzinfo=UTC)
+# Month-by-month backfill: from the first-load mark through this instant, the end of the vendor's history.
+BACKFILL_AS_OF = dt.datetime(2024, 12, 31, 23, 0, tzinfo=UTC)
 # Vendor endpoint of request plans.
 VENDOR_BASE_URL = "https://quotes.example/query"
 # Query run over the serving table as a view.
@@ -102,11 +105,8 @@ def landing_series_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the responses twice into one table; the second pass adds nothing."""
     path = child(new_run_dir(spark, "ingest_landings"), "landings")
-    landings = read_landings(spark, tables_dir)
-    health.ingest_landings(spark, landings, path)
-    return health.ingest_landings(spark, landings, path)
+    return health.ingest_landings(spark, read_landings(spark, tables_dir), path)
 
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,9 +217,7 @@ def sql_over_served(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def served_monthly_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = child(new_run_dir(spark, "served_monthly_export"), "by_month")
-    served = read_served(spark, tables_dir)
-    export_by_month(spark, served, path)
-    return export_by_month(spark, served, path)
+    return export_by_month(spark, read_served(spark, tables_dir), path)
 
 
 def unpublished_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,3 +353,15 @@ def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return etl.monthly_backfill(spark, read_landings(spark, tables_dir), read_tickers(spark, tables_dir), table,
                                 FIRST_LOAD_MARK, BACKFILL_AS_OF, child(run_dir, "steps"))
 
+
+def refresh_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One audit row per logged trigger, each run on the table that earlier ones left."""
+    run_dir = new_run_dir(spark, "refresh_run_log")
+    return run_and_log(spark, read_requests(spark, tables_dir), read_landings(spark, tables_dir),
+                       read_tickers(spark, tables_dir), _serving_copy(spark, tables_dir, run_dir), child(run_dir, "runs"))
+
+
+def vendor_bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each vendor bar with the time over which it was the latest."""
+    store = BarStore(spark, child(new_run_dir(spark, "vendor_bar_history"), "store"))
+    return fill_and_read_history(store, read_landings(spark, tables_dir))

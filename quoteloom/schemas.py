@@ -61,14 +61,17 @@ REQUEST_SCHEMA = T.StructType(
 SERIES_KEY = "Time Series (Daily)"
 META_KEY = "Meta Data"
 CORRUPT_COLUMN = "_corrupt_body"
-BODY_SCHEMA = T.StructType(
+BODY_COLUMN = "body"
+_BODY = T.StructType(
     [
-        T.StructField(META_KEY, T.MapType(T.StringType(), T.StringType())),
+        T.StructField(META_KEY, T.StringType()),
         T.StructField(SERIES_KEY, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))),
-        T.StructField("Note", T.StringType()),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
+# Bodies are read as the one element of a list, which shows text around an object.
+WRAPPED_BODY_SCHEMA = T.StructType(
+    [T.StructField(BODY_COLUMN, T.ArrayType(_BODY)), T.StructField(CORRUPT_COLUMN, T.StringType())]
+)
 
 # Vendor field names of one daily bar and the bar columns they fill.
 BAR_FIELDS = {

@@ -3,12 +3,13 @@
 Jobs write staged batches, run status, rejects and serving tables under the
 shared folder the cluster names in ``spark.checkpoint.dir``, so that every
 executor sees the same files and a lost executor never takes state with it.
-Only when that setting is missing (a local session, as in tests) is a private
+Only in a local session without that setting, as in tests, is a private
 temporary folder chosen and registered as the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -33,10 +34,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` cannot be changed on a running session, so when
     it is missing a private temporary folder is registered with
-    ``SparkContext.setCheckpointDir`` instead (local sessions and tests only).
+    ``SparkContext.setCheckpointDir`` instead.  On a cluster such a folder would
+    be another one on each machine, so there the setting is required.
     """
     base = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quoteloom-"))
         base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")

@@ -7,40 +7,49 @@ reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteloom.schemas import LANDING_SCHEMA, REQUEST_SCHEMA, SERVED_SCHEMA, TICKER_SCHEMA
 from quoteloom.session import child, pin_utc
 
+PARSE_TASKS = "quoteloom.parseTasks"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return child(tables_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one task per core.
+def read_landings(spark: SparkSession, tables_dir: str, parse_tasks: int | None = None) -> DataFrame:
+    """Landed vendor responses (``quote_payloads``).
 
-    Landing bodies compress about fifty-fold, so a table that is small on disk
-    can be a single split holding most of the parsing work.  When a scan has
-    fewer splits than the session has cores, its rows are dealt round-robin
-    over the cores; a scan of a large table already has more splits than
-    cores and is left as it is, so its bodies are never shuffled.
+    Bodies compress about fifty-fold, so a split of the file can hold much
+    parsing work.  ``parse_tasks``, or else the session setting
+    ``quoteloom.parseTasks``, deals the rows over that many tasks; without
+    either the table is read as it is split on disk.
     """
+    pin_utc(spark)
+    landings = spark.read.schema(LANDING_SCHEMA).parquet(table_path(tables_dir, "quote_payloads"))
+    tasks = parse_tasks or int(spark.conf.get(PARSE_TASKS, "0"))
+    return landings.repartition(tasks) if tasks else landings
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """A Parquet folder that an earlier run may have written, or None if it holds no table yet."""
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, PySparkException):
-        # Sessions without RDD access (Spark Connect) read the scan as split.
-        return df
-    return df.repartition(cores) if splits < cores else df
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
-def read_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed vendor responses (``quote_payloads``), spread over the cores."""
-    pin_utc(spark)
-    return spread(spark.read.schema(LANDING_SCHEMA).parquet(table_path(tables_dir, "quote_payloads")))
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet folder with a fixed schema; no rows if nothing was written."""
+    found = read_if_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def read_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
