@@ -7,6 +7,10 @@ neighbours in it when it is sorted by the registers that follow the band, so
 the number of comparisons grows with the rows of a bucket, not with their
 pairs.  A comparison takes the exact similarity of the two whole texts, and
 linked texts form a class.
+
+Buckets are then searched again for links between classes: each text is
+compared with the one of another class that its signature likes best among the
+nearest rows of the sorted bucket.  This is repeated until it links nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +30,10 @@ from quoteloom.llm.words import scramble, slices
 MIN_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 32, 4  # at the least similarity, one pair in twenty million shares no band
 
-_SIGNED = "rank long, digest binary, bands array<struct<band: long, place: long>>"
+NEAREST_ROWS = 256
+MARGIN = 0.08  # a signature's estimate is off by 0.035 on average
+
+_SIGNED = "rank long, digest binary, codes binary, bands array<struct<band: long, place: long>>"
 
 
 def band_keys(registers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +57,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offsets = np.concatenate(([0], np.cumsum(has_words * BANDS)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("rank")[at:at + len(texts)], batch.column("digest")[at:at + len(texts)],
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)], ["rank", "digest", "bands"])
+                 pa.array([row.tobytes() for row in (scramble(registers.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)], ["rank", "digest", "codes", "bands"])
             at += len(texts)
 
 
@@ -65,27 +73,70 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band, rank = band[-1:], rank[-1:]
 
 
-def similar_links(texts: DataFrame, signed: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs ``left``, ``right`` of ids whose texts are similar; copies of a text take part once."""
-    first = signed.groupBy("digest").agg(F.min(F.struct("rank", "bands")).alias("first"))
-    rows = first.select("first.rank", F.inline("first.bands"))
-    buckets = rows.groupBy("band").agg(F.min("rank").alias("center"), F.count("*").alias("size")).where("size > 1")
-    shared = written(rows.join(buckets.drop("size"), "band"), "near_duplicates")
-    neighbours = (shared.repartitionByRange("band", "place", "rank").sortWithinPartitions("band", "place", "rank")
-                  .select("band", "rank").mapInArrow(_neighbours, "left long, right long"))
-    pairs = (shared.select(F.col("center").alias("left"), F.col("rank").alias("right")).unionByName(neighbours)
-             .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-             .where("left < right").distinct())
-
+def _best_of_other_classes(least: float):
+    """Pairs of each row with the most similar row of another class among the nearest ones of its bucket."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            codes = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+            new = [*(batch.column(name).to_numpy() for name in ("band", "rank", "class")), codes]
+            band, rank, group, codes = new if held is None else [np.concatenate(both) for both in zip(held, new)]
+            best, partner = np.full(len(rank), least), np.full(len(rank), -1)
+            for step in range(1, min(NEAREST_ROWS, len(rank) - 1) + 1):
+                near = np.flatnonzero(band[step:] == band[:-step])
+                if not len(near):
+                    break
+                near = near[group[near] != group[near + step]]
+                alike = (codes[near] == codes[near + step]).mean(axis=1)
+                for one, other in ((near, near + step), (near + step, near)):
+                    better = alike > best[one]
+                    best[one[better]], partner[one[better]] = alike[better], other[better]
+            found = np.flatnonzero(partner >= 0)
+            yield pa.RecordBatch.from_arrays([pa.array(rank[found]), pa.array(rank[partner[found]])], ["left", "right"])
+            held = [column[-NEAREST_ROWS:] for column in (band, rank, group, codes)]
+
+    return pairs
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs whose whole texts are similar, written."""
     @F.arrow_udf("double")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([similarity(a.as_py(), b.as_py()) for a, b in zip(left.cast(pa.binary()), right.cast(pa.binary()))], pa.float64())
 
-    texts = texts.where("text is not null").select("rank", "text")
+    pairs = (pairs.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+             .where("left < right").distinct())
     compared = (pairs.join(texts.select(F.col("rank").alias("left"), F.col("text").alias("left_text")), "left")
                 .join(texts.select(F.col("rank").alias("right"), F.col("text").alias("right_text")), "right")
                 .select("left", "right", alike("left_text", "right_text").alias("similarity")))
-    return compared.where(F.col("similarity") >= min_similarity).select("left", "right")
+    return written(compared.where(F.col("similarity") >= min_similarity).select("left", "right"), "near_duplicates")
+
+
+def similar_components(texts: DataFrame, signed: DataFrame, min_similarity: float) -> DataFrame:
+    """Per linked id (``node``) its component under similarity; copies of a text take part once."""
+    first = signed.groupBy("digest").agg(F.min(F.struct("rank", "bands", "codes")).alias("first"))
+    rows = first.select("first.rank", F.inline("first.bands"))
+    buckets = rows.groupBy("band").agg(F.min("rank").alias("center"), F.count("*").alias("size")).where("size > 1")
+    shared = written(rows.join(buckets.drop("size"), "band"), "near_duplicates")
+    order = ["band", "place", "rank"]
+    neighbours = (shared.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .select("band", "rank").mapInArrow(_neighbours, "left long, right long"))
+    involved = written(shared.select("rank").distinct().join(signed.select("rank", "codes"), "rank").dropDuplicates(["rank"]), "near_duplicates")
+    # These ids grow with the corpus, so they are never broadcast.
+    texts = written(texts.where("text is not null").select("rank", "text")
+                    .join(involved.select("rank").hint("merge"), "rank", "left_semi"), "near_duplicates")
+    links = _similar(shared.select(F.col("center").alias("left"), F.col("rank").alias("right")).unionByName(neighbours), texts, min_similarity)
+    while True:
+        components = connected_components(links)
+        classed = shared.select(*order).join(components.withColumnRenamed("node", "rank"), "rank", "left").select(
+            *order, F.coalesce("component", "rank").alias("class"))
+        pairs = (classed.join(involved, "rank")
+                 .repartitionByRange(*order).sortWithinPartitions(*order).select("band", "rank", "class", "codes")
+                 .mapInArrow(_best_of_other_classes(min_similarity - MARGIN), "left long, right long"))
+        more = _similar(pairs, texts, min_similarity)
+        if more.isEmpty():
+            return components
+        links = components.select(F.col("node").alias("left"), F.col("component").alias("right")).unionByName(more)
 
 
 def duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -96,7 +147,7 @@ def duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARI
     """
     texts = documents.select(rank_of(F.col("doc_id")).alias("rank"), "text", text_digest(F.col("text")).alias("digest"))
     signed = written(texts.where("text is not null").mapInArrow(_signed, _SIGNED), "near_duplicates")
-    components = connected_components(similar_links(texts, signed, min_similarity))
+    components = similar_components(texts, signed, min_similarity)
     firsts = signed.groupBy("digest").agg(F.min("rank").alias("node"))
     classes = firsts.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("class"))
     return (signed.select("rank", "digest").join(classes, "digest")
