@@ -19,24 +19,28 @@ def _hook(links: DataFrame, larger: bool) -> DataFrame:
         joined = links.join(smallest, "right")
         hooked = (joined.select(F.col("left").alias("right"), F.col("root").alias("left"))
                   .unionByName(joined.select("right", F.col("root").alias("left"))))
-    return hooked.where("left < right").select("left", "right").distinct()
+    return hooked.where("left < right").select("left", "right")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node is either only a center (``left``) or tied to exactly one."""
+    ends = links.select(F.col("right").alias("node"), F.lit(1).alias("tied")).unionByName(
+        links.select(F.col("left").alias("node"), F.lit(0).alias("tied")))
+    nodes = ends.groupBy("node").agg(F.sum("tied").alias("ties"), F.min("tied").alias("least"))
+    return nodes.agg(F.count_if(F.col("ties") > F.col("least"))).first()[0] == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Per linked node its component: columns ``node`` and ``component``, the smallest node in it.
 
-    ``links`` has columns ``left`` and ``right`` of type long.  Links are
-    re-tied to ever smaller nodes until each component is a star; the number of
-    steps grows with the logarithm of the longest chain, and only a count and a
-    checksum of the links reach the driver.
+    ``links`` has columns ``left`` and ``right`` of type long; it is read more
+    than once, so it should be a written table.  Links are re-tied to ever
+    smaller nodes until each component is a star; the number of steps grows with
+    the logarithm of the longest chain, and only a count reaches the driver.
     """
-    links = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    links = written(links.where("left < right").distinct(), "components")
-    seen = None
+    links = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).where("left < right")
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("left", "right").cast("decimal(20,0)"))).first()
-        if state == seen:
+        links = written(_hook(_hook(links, True), False).distinct(), "components")
+        if _are_stars(links):
             return links.select(F.col("right").alias("node"), F.col("left").alias("component")).unionByName(
                 links.select(F.col("left").alias("node"), F.col("left").alias("component")).distinct())
-        seen = state
-        links = written(_hook(_hook(links, True), False), "components")

@@ -128,10 +128,11 @@ def similar_components(texts: DataFrame, signed: DataFrame, min_similarity: floa
     links = _similar(shared.select(F.col("center").alias("left"), F.col("rank").alias("right")).unionByName(neighbours), texts, min_similarity)
     while True:
         components = connected_components(links)
-        classed = shared.select(*order).join(components.withColumnRenamed("node", "rank"), "rank", "left").select(
-            *order, F.coalesce("component", "rank").alias("class"))
-        pairs = (classed.join(involved, "rank")
-                 .repartitionByRange(*order).sortWithinPartitions(*order).select("band", "rank", "class", "codes")
+        classes = involved.join(components.withColumnRenamed("node", "rank"), "rank", "left").select(
+            "rank", F.coalesce("component", "rank").alias("class"), "codes")
+        # Range partitions read their input twice, so the join is written first.
+        classed = written(shared.select(*order).join(classes, "rank"), "near_duplicates")
+        pairs = (classed.repartitionByRange(*order).sortWithinPartitions(*order).select("band", "rank", "class", "codes")
                  .mapInArrow(_best_of_other_classes(min_similarity - MARGIN), "left long, right long"))
         more = _similar(pairs, texts, min_similarity)
         if more.isEmpty():
