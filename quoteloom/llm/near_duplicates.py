@@ -10,7 +10,8 @@ linked texts form a class.
 
 Buckets are then searched again for links between classes: each text is
 compared with the one of another class that its signature likes best among the
-nearest rows of the sorted bucket.  This is repeated until it links nothing.
+nearest rows of the sorted bucket.  This is repeated for the buckets in which
+classes have changed, until it links nothing.
 """
 
 from __future__ import annotations
@@ -126,12 +127,18 @@ def similar_components(texts: DataFrame, signed: DataFrame, min_similarity: floa
     texts = written(texts.where("text is not null").select("rank", "text")
                     .join(involved.select("rank").hint("merge"), "rank", "left_semi"), "near_duplicates")
     links = _similar(shared.select(F.col("center").alias("left"), F.col("rank").alias("right")).unionByName(neighbours), texts, min_similarity)
+    searched, before = shared.select(*order), None
     while True:
         components = connected_components(links)
         classes = involved.join(components.withColumnRenamed("node", "rank"), "rank", "left").select(
             "rank", F.coalesce("component", "rank").alias("class"), "codes")
+        if before is not None:
+            # A bucket in which no text changed its class would give the same pairs again.
+            changed = classes.join(before, "rank").where("class != old_class").select("rank")
+            searched = shared.select(*order).join(shared.join(changed, "rank", "left_semi").select("band").distinct(), "band", "left_semi")
+        before = classes.select("rank", F.col("class").alias("old_class"))
         # Range partitions read their input twice, so the join is written first.
-        classed = written(shared.select(*order).join(classes, "rank"), "near_duplicates")
+        classed = written(searched.join(classes, "rank"), "near_duplicates")
         pairs = (classed.repartitionByRange(*order).sortWithinPartitions(*order).select("band", "rank", "class", "codes")
                  .mapInArrow(_best_of_other_classes(min_similarity - MARGIN), "left long, right long"))
         more = _similar(pairs, texts, min_similarity)
