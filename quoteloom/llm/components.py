@@ -9,13 +9,17 @@ from quoteloom.llm.rows import written
 
 
 def _hook(links: DataFrame, larger: bool) -> DataFrame:
-    """Tie the neighbours of each node (only the larger, or only the smaller ones) to its smallest one."""
+    """Tie the neighbours of each node (only the larger, or only the smaller ones) to its smallest one.
+
+    The smallest ones are written first: Spark splits the links of a node that
+    has very many only if no aggregation runs in the same stage as the join.
+    """
     if larger:
         both = links.unionByName(links.select(F.col("right").alias("left"), F.col("left").alias("right")))
-        smallest = both.groupBy("left").agg(F.least(F.min("right"), F.col("left")).alias("root"))
+        smallest = written(both.groupBy("left").agg(F.least(F.min("right"), F.col("left")).alias("root")), "components")
         hooked = both.where("right > left").join(smallest, "left").select(F.col("right"), F.col("root").alias("left"))
     else:
-        smallest = links.groupBy("right").agg(F.min("left").alias("root"))
+        smallest = written(links.groupBy("right").agg(F.min("left").alias("root")), "components")
         joined = links.join(smallest, "right")
         hooked = (joined.select(F.col("left").alias("right"), F.col("root").alias("left"))
                   .unionByName(joined.select("right", F.col("root").alias("left"))))
@@ -40,7 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).where("left < right")
     while True:
-        links = written(_hook(_hook(links, True), False).distinct(), "components")
+        links = written(_hook(links, True).distinct(), "components")
+        links = written(_hook(links, False).distinct(), "components")
         if _are_stars(links):
             return links.select(F.col("right").alias("node"), F.col("left").alias("component")).unionByName(
                 links.select(F.col("left").alias("node"), F.col("left").alias("component")).distinct())
