@@ -11,6 +11,8 @@ Processes stop as soon as they pass the latest register of their bag.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 from quoteloom.llm.words import hash_texts, scramble, window_hashes, window_starts
@@ -83,11 +85,29 @@ def signatures(texts: list[bytes], registers: int, size: int = SHINGLE_WORDS) ->
     return out
 
 
+def similarities(pairs: Iterable[tuple[bytes, bytes]], size: int = SHINGLE_WORDS) -> Iterator[float]:
+    """Exact weighted Jaccard similarity of the shingle bags of each pair of texts, 0 if one has no words.
+
+    A text that is in several pairs is cut into shingles once.
+    """
+    known: dict[bytes, tuple[np.ndarray, np.ndarray, int]] = {}
+
+    def bag(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
+        if text not in known:
+            keys, _, weight = bags([text], size)
+            known[text] = keys, weight, int(weight.sum())
+        return known[text]
+
+    for left, right in pairs:
+        (keys, weight, total), (other_keys, other_weight, other_total) = bag(left), bag(right)
+        if not total or not other_total:
+            yield 0.0
+            continue
+        place = np.minimum(np.searchsorted(other_keys, keys), len(other_keys) - 1)
+        common = int(np.minimum(weight, other_weight[place])[other_keys[place] == keys].sum())
+        yield common / (total + other_total - common)
+
+
 def similarity(left: bytes, right: bytes, size: int = SHINGLE_WORDS) -> float:
     """Exact weighted Jaccard similarity of two texts' shingle bags, 0 if one has no words."""
-    keys, owner = shingles([left, right], size)
-    if not (owner == 0).any() or not (owner == 1).any():
-        return 0.0
-    _, place = np.unique(keys, return_inverse=True)
-    a, b = (np.bincount(place[owner == i], minlength=place.max() + 1) for i in (0, 1))
-    return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
+    return next(similarities([(left, right)], size))

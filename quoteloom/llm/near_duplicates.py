@@ -12,6 +12,10 @@ Buckets are then searched again for links between classes: each text is
 compared with the one of another class that its signature likes best among the
 nearest rows of the sorted bucket.  This is repeated for the buckets in which
 classes have changed, until it links nothing.
+
+That leaves few classes, but may still miss links.  So in the end all texts of a
+bucket that are in different classes are compared by their signatures, and every
+pair that may be similar gets the exact check.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.bag_minhash import signatures, similarity
+from quoteloom.llm.bag_minhash import signatures, similarities
 from quoteloom.llm.components import connected_components
 from quoteloom.llm.rows import NO_ID, rank_of, text_digest, written
 from quoteloom.llm.words import scramble, slices
@@ -33,6 +37,7 @@ BANDS, BAND_REGISTERS = 32, 4  # at the least similarity, one pair in twenty mil
 
 NEAREST_ROWS = 256
 MARGIN = 0.08  # a signature's estimate is off by 0.035 on average
+CELL_ROWS = 512
 
 _SIGNED = "rank long, digest binary, codes binary, bands array<struct<band: long, place: long>>"
 
@@ -99,11 +104,59 @@ def _best_of_other_classes(least: float):
     return pairs
 
 
+def _cells(classed: DataFrame) -> DataFrame:
+    """The rows of buckets with several classes, dealt into cells of about ``CELL_ROWS`` to twice as many rows.
+
+    Any two rows of a bucket meet in a cell, unless both are of its largest class.
+    """
+    sizes = classed.groupBy("band", "class").agg(F.count("*").alias("size"))
+    buckets = written(sizes.groupBy("band").agg(F.sum("size").alias("size"), F.max(F.struct("size", "class")).alias("largest"))
+                      .where("size > largest.size")
+                      .select("band", F.col("largest.class").alias("largest"), F.ceil(F.col("size") / CELL_ROWS).alias("columns"),
+                              F.ceil((F.col("size") - F.col("largest.size")) / CELL_ROWS).alias("lines")), "near_duplicates")
+    place = F.xxhash64("rank")
+    line, column = F.pmod(place, "lines"), F.pmod(place, "columns")
+    in_column = F.transform(F.sequence(F.lit(0).cast("long"), F.col("lines") - 1), lambda i: i * F.col("columns") + column)
+    in_line = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda j: line * F.col("columns") + j)
+    cells = F.when(F.col("class") == F.col("largest"), in_column).otherwise(F.array_union(in_column, in_line))
+    return (classed.join(buckets, "band").select("band", "rank", "class", F.explode(cells).alias("cell"))
+            .select(F.xxhash64("band", "cell").alias("cell"), "rank", "class"))
+
+
+def _all_of_other_classes(least: float):
+    """All pairs of rows of a cell that are in different classes and whose signatures are similar enough."""
+    def compared(cell: np.ndarray, rank: np.ndarray, group: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        near, step = np.arange(len(cell)), 0
+        while len(near):
+            step += 1
+            near = near[near + step < len(cell)]
+            near = near[cell[near] == cell[near + step]]
+            apart = near[group[near] != group[near + step]]
+            found = apart[(codes[apart] == codes[apart + step]).mean(axis=1) >= least]
+            if len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(rank[found]), pa.array(rank[found + step])], ["left", "right"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            codes = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+            new = [*(batch.column(name).to_numpy() for name in ("cell", "rank", "class")), codes]
+            rows = new if held is None else [np.concatenate(both) for both in zip(held, new)]
+            # The last cell may go on in the next batch.
+            whole = np.searchsorted(rows[0], rows[0][-1]) if len(rows[0]) else 0
+            yield from compared(*(column[:whole] for column in rows))
+            held = [column[whole:] for column in rows]
+        if held is not None:
+            yield from compared(*held)
+
+    return pairs
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose whole texts are similar, written."""
     @F.arrow_udf("double")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([similarity(a.as_py(), b.as_py()) for a, b in zip(left.cast(pa.binary()), right.cast(pa.binary()))], pa.float64())
+        return pa.array(similarities(zip(left.cast(pa.binary()).to_pylist(), right.cast(pa.binary()).to_pylist())), pa.float64())
 
     pairs = (pairs.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
              .where("left < right").distinct())
@@ -113,6 +166,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     return written(compared.where(F.col("similarity") >= min_similarity).select("left", "right"), "near_duplicates")
 
 
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    return components.select(F.col("node").alias("left"), F.col("component").alias("right")).unionByName(links)
+
+
 def similar_components(texts: DataFrame, signed: DataFrame, min_similarity: float) -> DataFrame:
     """Per linked id (``node``) its component under similarity; copies of a text take part once."""
     first = signed.groupBy("digest").agg(F.min(F.struct("rank", "bands", "codes")).alias("first"))
@@ -143,8 +200,13 @@ def similar_components(texts: DataFrame, signed: DataFrame, min_similarity: floa
                  .mapInArrow(_best_of_other_classes(min_similarity - MARGIN), "left long, right long"))
         more = _similar(pairs, texts, min_similarity)
         if more.isEmpty():
-            return components
-        links = components.select(F.col("node").alias("left"), F.col("component").alias("right")).unionByName(more)
+            break
+        links = _joined(components, more)
+    classed = written(shared.select("band", "rank").join(classes.select("rank", "class"), "rank"), "near_duplicates")
+    pairs = (_cells(classed).join(involved, "rank").repartition("cell").sortWithinPartitions("cell")
+             .mapInArrow(_all_of_other_classes(min_similarity - MARGIN), "left long, right long"))
+    more = _similar(pairs, texts, min_similarity)
+    return components if more.isEmpty() else connected_components(_joined(components, more))
 
 
 def duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
