@@ -20,6 +20,7 @@ pair that may be similar gets the exact check.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,7 @@ BANDS, BAND_REGISTERS = 32, 4  # at the least similarity, one pair in twenty mil
 NEAREST_ROWS = 256
 MARGIN = 0.08  # a signature's estimate is off by 0.035 on average
 CELL_ROWS = 512
+MISSED_SHARE = 1e-6  # of the pairs at the least similarity, by the last comparison of signatures
 
 _SIGNED = "rank long, digest binary, codes binary, bands array<struct<band: long, place: long>>"
 
@@ -52,6 +54,16 @@ def band_keys(registers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), places.astype(np.uint64).view(np.int64)
 
 
+def least_agreement(similarity: float, registers: int = BANDS * BAND_REGISTERS) -> int:
+    """In how many registers two texts of this similarity agree at least, but for ``MISSED_SHARE`` of such pairs."""
+    below, count = 0.0, 0
+    while True:
+        below += math.comb(registers, count) * similarity ** count * (1 - similarity) ** (registers - count)
+        if below > MISSED_SHARE or count == registers:
+            return count
+        count += 1
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
@@ -123,8 +135,8 @@ def _cells(classed: DataFrame) -> DataFrame:
             .select(F.xxhash64("band", "cell").alias("cell"), "rank", "class"))
 
 
-def _all_of_other_classes(least: float):
-    """All pairs of rows of a cell that are in different classes and whose signatures are similar enough."""
+def _all_of_other_classes(least: int):
+    """All pairs of rows of a cell that are in different classes and whose signatures agree in enough registers."""
     def compared(cell: np.ndarray, rank: np.ndarray, group: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
         near, step = np.arange(len(cell)), 0
         while len(near):
@@ -132,7 +144,7 @@ def _all_of_other_classes(least: float):
             near = near[near + step < len(cell)]
             near = near[cell[near] == cell[near + step]]
             apart = near[group[near] != group[near + step]]
-            found = apart[(codes[apart] == codes[apart + step]).mean(axis=1) >= least]
+            found = apart[np.count_nonzero(codes[apart] == codes[apart + step], axis=1) >= least]
             if len(found):
                 yield pa.RecordBatch.from_arrays([pa.array(rank[found]), pa.array(rank[found + step])], ["left", "right"])
 
@@ -204,7 +216,7 @@ def similar_components(texts: DataFrame, signed: DataFrame, min_similarity: floa
         links = _joined(components, more)
     classed = written(shared.select("band", "rank").join(classes.select("rank", "class"), "rank"), "near_duplicates")
     pairs = (_cells(classed).join(involved, "rank").repartition("cell").sortWithinPartitions("cell")
-             .mapInArrow(_all_of_other_classes(min_similarity - MARGIN), "left long, right long"))
+             .mapInArrow(_all_of_other_classes(least_agreement(min_similarity)), "left long, right long"))
     more = _similar(pairs, texts, min_similarity)
     return components if more.isEmpty() else connected_components(_joined(components, more))
 
