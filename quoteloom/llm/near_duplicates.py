@@ -82,13 +82,13 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of adjacent rows with the same band."""
-    band, rank = np.empty(0, np.int64), np.empty(0, np.int64)
+    band, node = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
         band = np.append(band, batch.column("band").to_numpy())
-        rank = np.append(rank, batch.column("rank").to_numpy())
+        node = np.append(node, batch.column("node").to_numpy())
         same = band[1:] == band[:-1]
-        yield pa.RecordBatch.from_arrays([pa.array(rank[:-1][same]), pa.array(rank[1:][same])], ["left", "right"])
-        band, rank = band[-1:], rank[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(node[:-1][same]), pa.array(node[1:][same])], ["left", "right"])
+        band, node = band[-1:], node[-1:]
 
 
 def _best_of_other_classes(least: float):
@@ -97,10 +97,10 @@ def _best_of_other_classes(least: float):
         held = None
         for batch in batches:
             codes = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-            new = [*(batch.column(name).to_numpy() for name in ("band", "rank", "class")), codes]
-            band, rank, group, codes = new if held is None else [np.concatenate(both) for both in zip(held, new)]
-            best, partner = np.full(len(rank), least), np.full(len(rank), -1)
-            for step in range(1, min(NEAREST_ROWS, len(rank) - 1) + 1):
+            new = [*(batch.column(name).to_numpy() for name in ("band", "node", "class")), codes]
+            band, node, group, codes = new if held is None else [np.concatenate(both) for both in zip(held, new)]
+            best, partner = np.full(len(node), least), np.full(len(node), -1)
+            for step in range(1, min(NEAREST_ROWS, len(node) - 1) + 1):
                 near = np.flatnonzero(band[step:] == band[:-step])
                 if not len(near):
                     break
@@ -110,8 +110,8 @@ def _best_of_other_classes(least: float):
                     better = alike > best[one]
                     best[one[better]], partner[one[better]] = alike[better], other[better]
             found = np.flatnonzero(partner >= 0)
-            yield pa.RecordBatch.from_arrays([pa.array(rank[found]), pa.array(rank[partner[found]])], ["left", "right"])
-            held = [column[-NEAREST_ROWS:] for column in (band, rank, group, codes)]
+            yield pa.RecordBatch.from_arrays([pa.array(node[found]), pa.array(node[partner[found]])], ["left", "right"])
+            held = [column[-NEAREST_ROWS:] for column in (band, node, group, codes)]
 
     return pairs
 
@@ -126,18 +126,18 @@ def _cells(classed: DataFrame) -> DataFrame:
                       .where("size > largest.size")
                       .select("band", F.col("largest.class").alias("largest"), F.ceil(F.col("size") / CELL_ROWS).alias("columns"),
                               F.ceil((F.col("size") - F.col("largest.size")) / CELL_ROWS).alias("lines")), "near_duplicates")
-    place = F.xxhash64("rank")
+    place = F.xxhash64("node")
     line, column = F.pmod(place, "lines"), F.pmod(place, "columns")
     in_column = F.transform(F.sequence(F.lit(0).cast("long"), F.col("lines") - 1), lambda i: i * F.col("columns") + column)
     in_line = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda j: line * F.col("columns") + j)
     cells = F.when(F.col("class") == F.col("largest"), in_column).otherwise(F.array_union(in_column, in_line))
-    return (classed.join(buckets, "band").select("band", "rank", "class", F.explode(cells).alias("cell"))
-            .select(F.xxhash64("band", "cell").alias("cell"), "rank", "class"))
+    return (classed.join(buckets, "band").select("band", "node", "class", F.explode(cells).alias("cell"))
+            .select(F.xxhash64("band", "cell").alias("cell"), "node", "class"))
 
 
 def _all_of_other_classes(least: int):
     """All pairs of rows of a cell that are in different classes and whose signatures agree in enough registers."""
-    def compared(cell: np.ndarray, rank: np.ndarray, group: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def compared(cell: np.ndarray, node: np.ndarray, group: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
         near, step = np.arange(len(cell)), 0
         while len(near):
             step += 1
@@ -146,13 +146,13 @@ def _all_of_other_classes(least: int):
             apart = near[group[near] != group[near + step]]
             found = apart[np.count_nonzero(codes[apart] == codes[apart + step], axis=1) >= least]
             if len(found):
-                yield pa.RecordBatch.from_arrays([pa.array(rank[found]), pa.array(rank[found + step])], ["left", "right"])
+                yield pa.RecordBatch.from_arrays([pa.array(node[found]), pa.array(node[found + step])], ["left", "right"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             codes = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-            new = [*(batch.column(name).to_numpy() for name in ("cell", "rank", "class")), codes]
+            new = [*(batch.column(name).to_numpy() for name in ("cell", "node", "class")), codes]
             rows = new if held is None else [np.concatenate(both) for both in zip(held, new)]
             # The last cell may go on in the next batch.
             whole = np.searchsorted(rows[0], rows[0][-1]) if len(rows[0]) else 0
@@ -172,8 +172,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
 
     pairs = (pairs.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
              .where("left < right").distinct())
-    compared = (pairs.join(texts.select(F.col("rank").alias("left"), F.col("text").alias("left_text")), "left")
-                .join(texts.select(F.col("rank").alias("right"), F.col("text").alias("right_text")), "right")
+    compared = (pairs.join(texts.select(F.col("node").alias("left"), F.col("text").alias("left_text")), "left")
+                .join(texts.select(F.col("node").alias("right"), F.col("text").alias("right_text")), "right")
                 .select("left", "right", alike("left_text", "right_text").alias("similarity")))
     return written(compared.where(F.col("similarity") >= min_similarity).select("left", "right"), "near_duplicates")
 
@@ -183,39 +183,40 @@ def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def similar_components(texts: DataFrame, signed: DataFrame, min_similarity: float) -> DataFrame:
-    """Per linked id (``node``) its component under similarity; copies of a text take part once."""
-    first = signed.groupBy("digest").agg(F.min(F.struct("rank", "bands", "codes")).alias("first"))
-    rows = first.select("first.rank", F.inline("first.bands"))
-    buckets = rows.groupBy("band").agg(F.min("rank").alias("center"), F.count("*").alias("size")).where("size > 1")
+    """Per linked text (``node``) its component under similarity; copies of a text take part once."""
+    first = signed.groupBy("digest").agg(F.min(F.struct("rank", "node", "bands", "codes")).alias("first"))
+    rows = first.select("first.node", F.inline("first.bands"))
+    buckets = rows.groupBy("band").agg(F.min("node").alias("center"), F.count("*").alias("size")).where("size > 1")
     shared = written(rows.join(buckets.drop("size"), "band"), "near_duplicates")
-    order = ["band", "place", "rank"]
+    order = ["band", "place", "node"]
     neighbours = (shared.repartitionByRange(*order).sortWithinPartitions(*order)
-                  .select("band", "rank").mapInArrow(_neighbours, "left long, right long"))
-    involved = written(shared.select("rank").distinct().join(signed.select("rank", "codes"), "rank").dropDuplicates(["rank"]), "near_duplicates")
-    # These ids grow with the corpus, so they are never broadcast.
-    texts = written(texts.where("text is not null").select("rank", "text")
-                    .join(involved.select("rank").hint("merge"), "rank", "left_semi"), "near_duplicates")
-    links = _similar(shared.select(F.col("center").alias("left"), F.col("rank").alias("right")).unionByName(neighbours), texts, min_similarity)
+                  .select("band", "node").mapInArrow(_neighbours, "left long, right long"))
+    involved = written(shared.select("node").distinct().join(signed.select("node", "rank", "digest", "codes"), "node"), "near_duplicates")
+    # These ids grow with the corpus, so they are never broadcast.  Only rows without an id, or with a repeated one, can match twice.
+    texts = written(texts.where("text is not null").select("rank", "digest", "text")
+                    .join(involved.select("rank", "digest", "node").hint("merge"), ["rank", "digest"])
+                    .groupBy("rank", "digest").agg(F.first("node").alias("node"), F.first("text").alias("text")).select("node", "text"), "near_duplicates")
+    links = _similar(shared.select(F.col("center").alias("left"), F.col("node").alias("right")).unionByName(neighbours), texts, min_similarity)
     searched, before = shared.select(*order), None
     while True:
         components = connected_components(links)
-        classes = involved.join(components.withColumnRenamed("node", "rank"), "rank", "left").select(
-            "rank", F.coalesce("component", "rank").alias("class"), "codes")
+        classes = involved.join(components, "node", "left").select(
+            "node", F.coalesce("component", "node").alias("class"), "codes")
         if before is not None:
             # A bucket in which no text changed its class would give the same pairs again.
-            changed = classes.join(before, "rank").where("class != old_class").select("rank")
-            searched = shared.select(*order).join(shared.join(changed, "rank", "left_semi").select("band").distinct(), "band", "left_semi")
-        before = classes.select("rank", F.col("class").alias("old_class"))
+            changed = classes.join(before, "node").where("class != old_class").select("node")
+            searched = shared.select(*order).join(shared.join(changed, "node", "left_semi").select("band").distinct(), "band", "left_semi")
+        before = classes.select("node", F.col("class").alias("old_class"))
         # Range partitions read their input twice, so the join is written first.
-        classed = written(searched.join(classes, "rank"), "near_duplicates")
-        pairs = (classed.repartitionByRange(*order).sortWithinPartitions(*order).select("band", "rank", "class", "codes")
+        classed = written(searched.join(classes, "node"), "near_duplicates")
+        pairs = (classed.repartitionByRange(*order).sortWithinPartitions(*order).select("band", "node", "class", "codes")
                  .mapInArrow(_best_of_other_classes(min_similarity - MARGIN), "left long, right long"))
         more = _similar(pairs, texts, min_similarity)
         if more.isEmpty():
             break
         links = _joined(components, more)
-    classed = written(shared.select("band", "rank").join(classes.select("rank", "class"), "rank"), "near_duplicates")
-    pairs = (_cells(classed).join(involved, "rank").repartition("cell").sortWithinPartitions("cell")
+    classed = written(shared.select("band", "node").join(classes.select("node", "class"), "node"), "near_duplicates")
+    pairs = (_cells(classed).join(involved.select("node", "codes"), "node").repartition("cell").sortWithinPartitions("cell")
              .mapInArrow(_all_of_other_classes(least_agreement(min_similarity)), "left long, right long"))
     more = _similar(pairs, texts, min_similarity)
     return components if more.isEmpty() else connected_components(_joined(components, more))
@@ -228,10 +229,13 @@ def duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARI
     are copies of each other; a null text is a class of its own.
     """
     texts = documents.select(rank_of(F.col("doc_id")).alias("rank"), "text", text_digest(F.col("text")).alias("digest"))
-    signed = written(texts.where("text is not null").mapInArrow(_signed, _SIGNED), "near_duplicates")
+    # Texts are linked by numbers of their own, since documents without an id, or with a repeated one, can differ.
+    signed = written(texts.where("text is not null").mapInArrow(_signed, _SIGNED).withColumn("node", F.monotonically_increasing_id()), "near_duplicates")
     components = similar_components(texts, signed, min_similarity)
-    firsts = signed.groupBy("digest").agg(F.min("rank").alias("node"))
-    classes = firsts.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("class"))
+    firsts = signed.groupBy("digest").agg(F.min(F.struct("rank", "node")).alias("first")).select("digest", "first.*")
+    members = written(firsts.join(components, "node", "left").select("digest", "rank", F.coalesce("component", "node").alias("component")), "near_duplicates")
+    smallest = written(members.groupBy("component").agg(F.min("rank").alias("class")), "near_duplicates")
+    classes = members.join(smallest, "component").select("digest", "class")
     return (signed.select("rank", "digest").join(classes, "digest")
             .unionByName(texts.where("text is null").select("rank", "digest", F.col("rank").alias("class"))))
 
