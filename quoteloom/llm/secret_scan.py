@@ -25,7 +25,9 @@ MIN_ASSIGNED, MIN_ACCESS = 8, 16
 # Words that announce a credential, then up to three signs or short words, then a long run of key characters.
 SENSITIVE = re.compile(
     r"(?:auth|bearer|cert|cookie|credential|key|login|private|pwd|session|signature|pass|secret|token)"
-    r"[a-z_]{0,12}[^A-Za-z0-9]{1,6}(?:[a-z]{1,8}[^A-Za-z0-9]{1,4}){0,2}([A-Za-z0-9+/_=-]{20,512})", re.I | re.A)
+    r"[a-z_]{0,12}[^A-Za-z0-9]{1,6}(?:[a-z]{1,8}[^A-Za-z0-9]{1,4}){0,2}([A-Za-z0-9+/_=-][A-Za-z0-9+/_=.-]{18,}[A-Za-z0-9+/_=-])", re.I | re.A)
+# A private key from its header to its footer; the lines between are the candidate.
+KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?)-----\s*+((?:[^-]|-(?!----))++)-----END \1-----", re.A)
 CONTEXT_CHARS = 400
 MIN_NOVELTY = 0.7
 
@@ -74,9 +76,10 @@ def pattern_spans(text: str) -> list[Span]:
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
     """Strings after sensitive words that are mixed from letters and digits and new to their surroundings."""
     spans = []
-    for match in SENSITIVE.finditer(text):
-        start, end = match.span(1)
-        value = match[1]
+    blocks = [(match.start(2), match.start(2) + len(match[2].rstrip())) for match in KEY_BLOCK.finditer(text)] if "PRIVATE KEY" in text else []
+    within = lambda start, end: any(a < end and start < b for a, b in blocks)
+    for start, end in sorted(blocks + [span for match in SENSITIVE.finditer(text) if not within(*(span := match.span(1)))]):
+        value = text[start:end]
         if (any(a < end and start < b for a, _, b in known) or not re.search("[0-9]", value)
                 or not re.search("[A-Za-z]", value)):
             continue
