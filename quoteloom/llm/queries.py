@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm import (decontamination, language_model, line_dedup, near_duplicates, packing, repeated_passages,
-                           repetition, secret_scan, sharding, token_counts)
+from quoteloom.llm import (decontamination, fill_in_middle, language_model, line_dedup, near_duplicates, packing,
+                           repeated_passages, repetition, secret_scan, sharding, token_counts)
 from quoteloom.llm.tokenizers import tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -72,3 +72,11 @@ def quality_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it has more than 512 tokens."""
     return token_counts.count_tokens(documents(spark, tables_dir), tokenizer_path(TOKENIZER))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document with its middle moved to the end, and of the text restored from that."""
+    moved = fill_in_middle.middle_last(documents(spark, tables_dir))
+    sha = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", sha(F.col("output")).alias("output_sha256"),
+                        sha(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
