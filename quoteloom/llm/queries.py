@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.llm import (decontamination, fill_in_middle, language_model, line_dedup, near_duplicates, packing,
-                           repeated_passages, repetition, secret_scan, sharding, token_counts)
+                           repeated_passages, repetition, secret_scan, sharding, token_counts, whole_packing)
 from quoteloom.llm.tokenizers import tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +81,8 @@ def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     sha = lambda text: F.sha2(text.cast("binary"), 256)
     return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", sha(F.col("output")).alias("output_sha256"),
                         sha(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def whole_document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of all documents, whole where they fit, with their places in sequences of 4096 tokens."""
+    return whole_packing.pack_whole(documents(spark, tables_dir), tokenizer_path(WORD_TOKENIZER))
