@@ -273,3 +273,49 @@ def restated_rows(served: DataFrame, latest: DataFrame, restate_days: int = 10)
     return final.where(any_change).select(
         "date", "symbol", "category", *MEASURES, "avg_price", *AVERAGE_COLUMNS
     )
+
+
+def differs(stored: Column, new: Column, tolerance: float = 1e-9) -> Column:
+    """True when two numbers differ by more than a relative tolerance, or only one is NULL."""
+    apart = F.abs(stored - new) > tolerance * F.greatest(F.abs(stored), F.abs(new))
+    return (stored.isNull() != new.isNull()) | F.coalesce(apart, F.lit(False))
+
+
+def repaired_rows(served: DataFrame, latest: DataFrame) -> DataFrame:
+    """Rows that a full repair of the table adds or changes, with ``change`` = 'added' or 'changed'.
+
+    The repaired table has every calendar day of each stored symbol's span.  A
+    measure is the latest vendor bar's, else the stored one, else NULL; the mid
+    price and the averages (over calendar days) follow from those.  Repairing
+    the repaired table gives no rows.
+    """
+    measures, derived = list(MEASURES), ["avg_price", *AVERAGE_COLUMNS]
+    stored = served_days(served).select("symbol", "date", "category", F.lit(True).alias("_stored"),
+                                        *[F.col(m).alias(f"o_{m}") for m in [*measures, *derived]])
+    spans = stored.groupBy("symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    days = spans.select("symbol", F.explode(F.sequence("first", "last")).alias("date"))
+    vendor = latest.select("symbol", "date", *[F.col(m).alias(f"v_{m}") for m in measures])
+    merged = days.join(stored, ["symbol", "date"], "left").join(vendor, ["symbol", "date"], "left").withColumns(
+        {m: F.coalesce(f"v_{m}", f"o_{m}") for m in measures})
+    repaired = trailing_averages(merged.withColumn("avg_price", mid_price()), calendar_days=True)
+    changed = F.lit(False)
+    for name in [*measures, *derived]:
+        changed |= differs(F.col(f"o_{name}"), F.col(name))
+    change = F.when(F.col("_stored").isNull(), "added").when(changed, "changed")
+    return repaired.select("date", "symbol", "category", *measures, *derived, change.alias("change")).where(F.col("change").isNotNull())
+
+
+def period_bars(served: DataFrame) -> DataFrame:
+    """Weekly (Monday to Sunday) and monthly bars of each symbol, for periods with at least one close.
+
+    Each stored day goes into both of its periods in one aggregation, which
+    combines a symbol's days before the shuffle.
+    """
+    periods = F.inline(F.array(*[F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("start_date"))
+                                 for period in ("week", "month")]))
+    days = served_days(served).select("symbol", "date", *MEASURES, periods)
+    dated = lambda measure: F.when(F.col(measure).isNotNull(), F.col("date"))
+    bars = days.groupBy("symbol", "period", "start_date").agg(
+        F.min_by("open", dated("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", dated("close")).alias("close"), F.sum("volume").alias("volume"), F.count("close").alias("priced_days"))
+    return bars.where("priced_days > 0")

@@ -1,9 +1,12 @@
-"""A kept store of typed vendor bars, filled as landings arrive.
+"""A kept store of typed vendor bars, filled as landings arrive, and the daily jobs fed by it.
 
 Each landing is parsed once, in the run that first sees it.  Its bars go into a
 table partitioned by the month of the bar's date, and its verdict into a narrow
 table of landings, which also says what is known.  Bars are written first: a
 run that stops in between repeats them, and repeated bars change no result.
+
+Runs read only what landed since the last one.  Landings of the last day before
+that are looked up by id, as a slow writer may still have been adding some.
 """
 
 from __future__ import annotations
@@ -13,15 +16,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quoteloom.operators.bars import union_batches
 from quoteloom.operators.landings import newest_first_rank
-from quoteloom.plans.etl import landing_facts
+from quoteloom.plans.etl import RefreshSettings, daily_refresh, due_marks, landing_facts, refresh_with_lookback
 from quoteloom.schemas import MEASURES
 from quoteloom.session import child, new_run_dir, pin_utc
+from quoteloom.sources.serving import ServingTable
 from quoteloom.sources.tables import read_or_empty
 
 _PRICES = ", ".join(f"{m} double" for m in MEASURES)
 _BARS = f"landing_id long, symbol string, fetched_at timestamp, date date, {_PRICES}, month date"
-_LANDINGS = "landing_id long, symbol string, fetched_at timestamp, usable boolean, reason string, fetch_date date"
+_LANDINGS = "landing_id long, symbol string, fetched_at timestamp, landed_at timestamp, usable boolean, reason string, landed_month date"
+SETTLING = dt.timedelta(days=1)  # a landing can be read at the latest this long after it landed
 
 
 class BarStore:
@@ -31,17 +37,26 @@ class BarStore:
         self.spark = pin_utc(spark)
         self.path = path
 
+    def unseen(self, landings: DataFrame) -> DataFrame:
+        """The landings that no earlier run has parsed."""
+        last = self.landings().agg(F.max("landed_at")).first()[0]
+        if last is None:
+            return landings
+        since = last - SETTLING
+        settling = landings.where((F.col("landed_at") > F.lit(since)) & (F.col("landed_at") <= F.lit(last)))
+        known = self.landings().where(F.col("landed_month") >= F.trunc(F.lit(since), "month")).select("landing_id")
+        return landings.where(F.col("landed_at") > F.lit(last)).unionByName(settling.join(known, "landing_id", "left_anti"))
+
     def ingest(self, landings: DataFrame) -> None:
         """Parse the landings that no earlier run has parsed and keep what they hold."""
-        known = self.landings().select("landing_id")
         staged = child(new_run_dir(self.spark, "bar_store"), "facts")
-        landing_facts(landings.join(known, "landing_id", "left_anti"), None).write.parquet(staged)
+        landing_facts(self.unseen(landings), None, "landed_at").write.parquet(staged)
         facts = self.spark.read.parquet(staged)
-        (facts.where(F.col("date").isNotNull()).drop("usable", "reason").withColumn("month", F.trunc("date", "month"))
+        (facts.where(F.col("date").isNotNull()).drop("landed_at", "usable", "reason").withColumn("month", F.trunc("date", "month"))
          .hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(child(self.path, "bars")))
-        (facts.select("landing_id", "symbol", "fetched_at", "usable", "reason").distinct()
-         .withColumn("fetch_date", F.to_date("fetched_at"))
-         .hint("rebalance", "fetch_date").write.mode("append").partitionBy("fetch_date").parquet(child(self.path, "landings")))
+        (facts.select("landing_id", "symbol", "fetched_at", "landed_at", "usable", "reason").distinct()
+         .withColumn("landed_month", F.trunc("landed_at", "month"))
+         .hint("rebalance", "landed_month").write.mode("append").partitionBy("landed_month").parquet(child(self.path, "landings")))
 
     def landings(self) -> DataFrame:
         """One row per landing seen, with its verdict."""
@@ -52,17 +67,19 @@ class BarStore:
         return self.landings().where(~F.col("usable")).select("landing_id", "symbol", "fetched_at", "reason")
 
     def bars(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-        """Bars of all usable landings dated ``first`` to ``last``; other months are not read.
-
-        The rows can stand in for the landings of the daily jobs (their ``facts``).
-        """
-        bars = read_or_empty(self.spark, child(self.path, "bars"), _BARS).withColumn("usable", F.lit(True))
+        """Bars of all usable landings dated ``first`` to ``last``; other months are not read."""
+        bars = read_or_empty(self.spark, child(self.path, "bars"), _BARS)
         if first:
             bars = bars.where((F.col("month") >= F.lit(first.replace(day=1))) & (F.col("date") >= F.lit(first)))
         if last:
             bars = bars.where((F.col("month") <= F.lit(last.replace(day=1))) & (F.col("date") <= F.lit(last)))
         return bars
 
+    def facts(self, after: dt.date) -> DataFrame:
+        """Bars dated after a day and all landings' verdicts, which stand in for the landings in the daily jobs."""
+        bars = self.bars(first=after + dt.timedelta(days=1)).drop("month").withColumns({"usable": F.lit(True), "reason": F.lit(None).cast("string")})
+        return bars.unionByName(self.landings().drop("landed_at", "landed_month"), allowMissingColumns=True)
+
     def history(self) -> DataFrame:
         """Every version of each vendor bar with the time over which it was the latest.
 
@@ -86,3 +103,38 @@ def vendor_bar_history(store: BarStore, landings: DataFrame) -> DataFrame:
     for year in years:
         store.ingest(landings.where(F.year("landed_at") == year))
     return store.history()
+
+
+def kept_refresh(store: BarStore, landings: DataFrame, tickers: DataFrame, table: ServingTable, settings: RefreshSettings,
+                 run_dir: str, corrected: bool = True) -> DataFrame:
+    """One run of the daily job, plain or corrected, that parses only landings new to the store.
+
+    Of the bars kept, only those after the oldest day still to be loaded are
+    read.  Returns the appended rows, which equal those of a run that parses
+    all landings.
+    """
+    store.ingest(landings)
+    if corrected:
+        oldest = due_marks(tickers, table.read(), settings).agg(F.min("mark")).first()[0]
+        job = refresh_with_lookback
+    else:
+        oldest = table.read().agg(F.max(F.to_date("date"))).first()[0]
+        job = daily_refresh
+    facts = store.facts(oldest or settings.default_mark)
+    return job(store.spark, landings, tickers, table, settings, run_dir, facts)
+
+
+def scheduled_refreshes(store: BarStore, landings: DataFrame, tickers: DataFrame, table: ServingTable,
+                        runs: list[RefreshSettings], run_root: str) -> DataFrame:
+    """The corrected job at several instants, each run seeing what had landed by then.
+
+    Returns every appended row with the instant ``run_at`` of the run that
+    appended it.
+    """
+    batches = []
+    for settings in sorted(runs, key=lambda run: run.as_of):
+        run_dir = child(run_root, f"{settings.as_of:%Y%m%dT%H%M%S}")
+        landed = landings.where(F.col("landed_at") <= F.lit(settings.as_of))
+        appended = kept_refresh(store, landed, tickers, table, settings, run_dir)
+        batches.append(appended.select(F.lit(settings.as_of).alias("run_at"), "*"))
+    return union_batches(*batches)

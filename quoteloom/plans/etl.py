@@ -28,13 +28,13 @@ from quoteloom.functions.calendar import local_date
 from quoteloom.functions.payloads import iso_date, measure
 from quoteloom.operators import landings as landing_ops
 from quoteloom.operators.bars import trailing_averages
-from quoteloom.operators.served import restated_rows, served_days, symbol_marks
+from quoteloom.operators.served import repaired_rows, restated_rows, served_days, symbol_marks
 from quoteloom.operators.universe import tracked_on, universe_symbols
 from quoteloom.plans.history import day_grid
 from quoteloom.plans.refresh import refresh_status
 from quoteloom.schemas import AVERAGE_COLUMNS, BAR_FIELDS, MEASURES, SERVED_SCHEMA, STAGED_COLUMNS
 from quoteloom.session import child
-from quoteloom.sources.serving import MONTH, ServingTable, month_of, serving_form
+from quoteloom.sources.serving import ServingTable, serving_form
 from quoteloom.sources.tables import read_if_written
 
 
@@ -186,21 +186,22 @@ def daily_refresh(spark: SparkSession, landings: DataFrame, tickers: DataFrame,
 # ------------------------------------------------------------ corrected job
 
 
-def landing_facts(landings: DataFrame, as_of: dt.datetime | None, after: Column | None = None) -> DataFrame:
+def landing_facts(landings: DataFrame, as_of: dt.datetime | None, *more: str, after: Column | None = None) -> DataFrame:
     """One pass over the bodies: every landing's verdict and its typed bars.
 
     Usable landings give one row per series entry (one row with NULL date for
     an empty series); unusable ones give one row with their reason.  With
     ``after``, bars dated on or before it are dropped, except each usable
     landing's first entry, which stays as a marker that the landing exists.
+    ``more`` names further columns of the landing to keep.
     """
     judged = landing_ops.judge_landings(landing_ops.fetched_by(landings, as_of))
     rows = judged.select(
-        "landing_id", "symbol", "fetched_at", "usable", "reason",
+        "landing_id", "symbol", "fetched_at", "usable", "reason", *more,
         F.posexplode_outer(F.when(F.col("usable"), F.col("series"))).alias("_pos", "day_key", "fields"),
     )
     facts = rows.select(
-        "landing_id", "symbol", "fetched_at", "usable", "reason", "_pos",
+        "landing_id", "symbol", "fetched_at", "usable", "reason", *more, "_pos",
         iso_date(F.col("day_key")).alias("date"),
         *[measure(F.col("fields"), BAR_FIELDS[m]).alias(m) for m in MEASURES],
     )
@@ -222,6 +223,14 @@ def _calendar_averages_with_history(new_rows: DataFrame, served: DataFrame, mark
     return trailing_averages(combined, calendar_days=True).where(F.col("_new")).drop("_new")
 
 
+def due_marks(tickers: DataFrame, served: DataFrame, settings: RefreshSettings) -> DataFrame:
+    """Tracked symbols with days to load, each with its newest stored date or the default mark."""
+    marks = universe_symbols(tickers, settings.today).join(symbol_marks(served), "symbol", "left").select(
+        "symbol", F.coalesce("stored_mark", F.lit(settings.default_mark)).alias("mark")
+    )
+    return marks.where(F.datediff(F.lit(settings.today), F.col("mark")).between(1, settings.max_days))
+
+
 def lookback_rows(spark: SparkSession, landings: DataFrame, tickers: DataFrame, served: DataFrame,
                   settings: RefreshSettings, run_dir: str, only: DataFrame | None = None,
                   facts: DataFrame | None = None) -> DataFrame:
@@ -245,11 +254,7 @@ def lookback_rows(spark: SparkSession, landings: DataFrame, tickers: DataFrame,
         landings = landings.join(only, "symbol", "left_semi")
         tickers = tickers.join(only, "symbol", "left_semi")
         facts = None if facts is None else facts.join(only, "symbol", "left_semi")
-    marks = universe_symbols(tickers, today).join(symbol_marks(served), "symbol", "left").select(
-        "symbol", F.coalesce("stored_mark", F.lit(settings.default_mark)).alias("mark")
-    )
-    due = marks.where(F.datediff(F.lit(today), F.col("mark")).between(1, settings.max_days))
-    due.write.mode("overwrite").parquet(run.due)
+    due_marks(tickers, served, settings).write.mode("overwrite").parquet(run.due)
     due = spark.read.parquet(run.due)
     if facts is None:
         # Only bars after the oldest due mark can be loaded, so older ones are not kept.
@@ -283,8 +288,7 @@ def refresh_with_lookback(spark: SparkSession, landings: DataFrame, tickers: Dat
     """Corrected daily job: per-symbol marks, averages that see stored history,
     stored keys never rewritten, unusable landings quarantined.
 
-    The rows are staged in the run folder, then appended with each symbol's
-    rows in one task.  Returns the appended rows.
+    The rows are staged in the run folder, then appended.  Returns the appended rows.
     """
     run = RunFolders(run_dir)
     lookback_rows(spark, landings, tickers, table.read(), settings, run_dir, facts=facts) \
@@ -344,26 +348,31 @@ def restate_recent_days(spark: SparkSession, landings: DataFrame, table: Serving
                         as_of: dt.datetime | None, restate_days: int, run_dir: str) -> DataFrame:
     """Take the vendor's newer bars for each symbol's newest stored days.
 
-    The changed rows are staged, then only the months they fall in are
-    rewritten (dynamic partition overwrite); every other row stays as it was.
-    Returns the rows whose values changed.
+    The changed rows are staged, then the months they fall in are replaced;
+    every other row stays as it was.  Returns the rows whose values changed.
     """
     run = RunFolders(run_dir)
     latest = landing_ops.latest_vendor_bars(landings, as_of)
-    serving_form(restated_rows(table.read(), latest, restate_days)).write.mode("overwrite").parquet(run.restated)
+    serving_form(restated_rows(table.read(), latest, restate_days), keep_category=True).write.mode("overwrite").parquet(run.restated)
     restated = spark.read.schema(SERVED_SCHEMA).parquet(run.restated)
-    months = restated.select(month_of().alias(MONTH)).distinct()
-    keep = (
-        table.read_months()
-        .join(months, MONTH, "left_semi")
-        .join(restated.select("date", "symbol"), ["date", "symbol"], "left_anti")
-        .drop(MONTH)
-    )
-    serving_form(keep.unionByName(restated)).write.mode("overwrite").parquet(run.months)
-    table.replace_months(spark.read.schema(SERVED_SCHEMA).parquet(run.months))
+    table.upsert(restated)
     return restated
 
 
+def repair_served_history(spark: SparkSession, landings: DataFrame, table: ServingTable, as_of: dt.datetime | None, run_dir: str) -> DataFrame:
+    """Mend the whole serving table: missing days, bars published or corrected since, and the averages they leave stale.
+
+    Returns the rows that were added or changed; all others stay as they were,
+    and a second repair finds nothing.
+    """
+    run = RunFolders(run_dir)
+    found = repaired_rows(table.read(), landing_ops.latest_vendor_bars(landings, as_of))
+    serving_form(found, "change", keep_category=True).write.mode("overwrite").parquet(run.repaired)
+    repaired = spark.read.parquet(run.repaired)
+    table.upsert(repaired)
+    return repaired
+
+
 # ------------------------------------------------------------ repeated runs
 
 

@@ -18,10 +18,12 @@ from quoteloom.config import DEFAULT_ZONE
 from quoteloom.operators import bars as bar_ops
 from quoteloom.operators import health
 from quoteloom.operators import landings as landing_ops
+from quoteloom.operators import peers as peer_ops
+from quoteloom.operators import returns as return_ops
 from quoteloom.operators import served as served_ops
 from quoteloom.operators import universe as universe_ops
 from quoteloom.plans import etl, history, refresh
-from quoteloom.plans.bar_store import BarStore
+from quoteloom.plans.bar_store import BarStore, scheduled_refreshes
 from quoteloom.plans.bar_store import vendor_bar_history as fill_and_read_history
 from quoteloom.plans.run_log import refresh_run_log as run_and_log
 from quoteloom.session import child, new_run_dir
@@ -43,6 +45,10 @@ CONFLICT_FROM = dt.date(2024, 10, 1)
 CONFLICT_TO = dt.date(2024, 11, 30)
 CHART_START = dt.date(2024, 1, 1)
 CHART_END = dt.date(2024, 10, 31)
+# Date up to which the screening table looks.
+PERFORMANCE_DAY = dt.date(2024, 12, 31)
+# Runs of the corrected job fed by a kept bar store, a week apart.
+SCHEDULED_RUNS = [RUN_AS_OF + dt.timedelta(days=7 * week) for week in range(3)]
 # Days re-read when restating recent history.
 RESTATE_DAYS = 10
 # A landing is late when it lands more than this after it was fetched.
@@ -365,3 +371,51 @@ def vendor_bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each vendor bar with the time over which it was the latest."""
     store = BarStore(spark, child(new_run_dir(spark, "vendor_bar_history"), "store"))
     return fill_and_read_history(store, read_landings(spark, tables_dir))
+
+
+def weekly_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that weekly runs of the corrected job append; each run parses only what landed since the last."""
+    run_dir = new_run_dir(spark, "weekly_refreshes")
+    return scheduled_refreshes(BarStore(spark, child(run_dir, "store")), read_landings(spark, tables_dir),
+                               read_tickers(spark, tables_dir), _serving_copy(spark, tables_dir, run_dir),
+                               [_settings(as_of=instant) for instant in SCHEDULED_RUNS], child(run_dir, "runs"))
+
+
+def repair_served_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that a repair of the whole serving table adds or changes."""
+    run_dir = new_run_dir(spark, "repair_served_history")
+    table = _serving_copy(spark, tables_dir, run_dir)
+    return etl.repair_served_history(spark, read_landings(spark, tables_dir), table, None, child(run_dir, "run"))
+
+
+# ---------------------------------------------------------------- analysis
+
+
+def _kept_latest_bars(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The latest vendor bars as a written table, for jobs that read them more than once."""
+    path = child(new_run_dir(spark, job), "latest_bars")
+    landing_ops.latest_vendor_bars(read_landings(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def correlated_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each symbol the ten others whose daily returns move most like its own."""
+    return peer_ops.correlated_peers(_kept_latest_bars(spark, tables_dir, "correlated_peers"))
+
+
+def symbol_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return return_ops.symbol_performance(landing_ops.latest_vendor_bars(read_landings(spark, tables_dir)), PERFORMANCE_DAY)
+
+
+def sector_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    latest = landing_ops.latest_vendor_bars(read_landings(spark, tables_dir))
+    return return_ops.sector_daily_returns(latest, read_tickers(spark, tables_dir))
+
+
+def average_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdings while the 6-day average lies above the 31-day one, with their gains."""
+    return return_ops.average_crossovers(history.moving_averages(read_landings(spark, tables_dir)))
+
+
+def period_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return served_ops.period_bars(read_served(spark, tables_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteloom import session
 from quoteloom.plans import etl, run_log
-from quoteloom.plans.bar_store import BarStore, vendor_bar_history
+from quoteloom.plans.bar_store import BarStore, kept_refresh, vendor_bar_history
 from quoteloom.operators.health import ingest_landings
 from quoteloom.operators.landings import latest_vendor_bars, quarantine_payloads
 from quoteloom.session import child, new_run_dir
@@ -147,21 +147,46 @@ def test_bar_history_gives_every_past_state(spark, tables):
     assert same(store.rejects(), quarantine_payloads(landings))
 
 
-def test_daily_job_reads_the_store_by_month(spark, tables):
+@pytest.mark.parametrize("corrected", [False, True])
+def test_daily_jobs_parse_only_landings_new_to_the_store(spark, tables, corrected):
     landings, tickers, served, _ = tables
+    job = etl.refresh_with_lookback if corrected else etl.daily_refresh
+    runs = [etl.RefreshSettings(as_of=dt.datetime(2024, 11, day, 15, tzinfo=dt.timezone.utc)) for day in (20, 30)]
+    base = new_run_dir(spark, "kept")
+    store = BarStore(spark, child(base, "store"))
+    plain, kept = (ServingTable.create(spark, child(base, name), served) for name in ("plain", "kept"))
+    added = 0
+    for number, settings in enumerate(runs):
+        landed = landings.where(F.col("landed_at") <= F.lit(settings.as_of))
+        # Bodies that an earlier run has parsed are damaged here, so reading them again would show.
+        seen = store.landings().select("landing_id", F.lit(True).alias("seen"))
+        damaged = landed.join(seen, "landing_id", "left").withColumn(
+            "body", F.when(F.col("seen"), F.lit("damaged")).otherwise(F.col("body"))).select(landings.columns)
+        expected = job(spark, landed, tickers, plain, settings, child(base, "plain_runs", str(number)))
+        found = kept_refresh(store, damaged, tickers, kept, settings, child(base, "kept_runs", str(number)), corrected)
+        added += expected.count()
+        assert same(found, expected)
+        assert same(store.rejects(), quarantine_payloads(landed))
+    assert added > 0 and same(kept.read(), plain.read())
+
+
+def test_stored_bars_are_read_by_month(spark, tables):
     store = BarStore(spark, child(new_run_dir(spark, "store"), "store"))
-    store.ingest(landings)
-    settings = etl.RefreshSettings(as_of=dt.datetime(2024, 11, 30, 15, tzinfo=dt.timezone.utc))
-    loads = []
-    for facts in (None, store.bars(first=dt.date(2024, 11, 1))):
-        run = new_run_dir(spark, "daily")
-        table = ServingTable.create(spark, child(run, "serving"), served)
-        loads.append(etl.daily_refresh(spark, landings, tickers, table, settings, child(run, "run"), facts))
-    assert loads[0].count() > 0 and same(*loads)
-    plan = store.bars(first=dt.date(2024, 11, 1))._jdf.queryExecution().executedPlan().toString()
+    store.ingest(tables[0])
+    plan = store.facts(dt.date(2024, 10, 31))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan and "2024-11-01" in plan
 
 
+def test_a_landing_seen_late_is_not_lost(spark, tables):
+    landings = tables[0]
+    store = BarStore(spark, child(new_run_dir(spark, "store"), "store"))
+    newest = landings.agg(F.max("landed_at")).first()[0]
+    slow = (F.col("landed_at") > F.lit(newest - dt.timedelta(hours=20))) & (F.col("landing_id") % 2 == 0)
+    store.ingest(landings.where(~slow))
+    store.ingest(landings)
+    assert store.landings().count() == landings.select("landing_id").distinct().count() > landings.where(~slow).select("landing_id").distinct().count()
+
+
 def test_a_cluster_needs_a_shared_folder():
     class Context:
         master = "spark://host:7077"
