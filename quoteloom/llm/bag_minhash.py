@@ -85,27 +85,32 @@ def signatures(texts: list[bytes], registers: int, size: int = SHINGLE_WORDS) ->
     return out
 
 
-def similarities(pairs: Iterable[tuple[bytes, bytes]], size: int = SHINGLE_WORDS) -> Iterator[float]:
-    """Exact weighted Jaccard similarity of the shingle bags of each pair of texts, 0 if one has no words.
+Bag = tuple[np.ndarray, np.ndarray, int]  # distinct shingles in order, how often each occurs, and how many there are in all
 
-    A text that is in several pairs is cut into shingles once.
-    """
-    known: dict[bytes, tuple[np.ndarray, np.ndarray, int]] = {}
-
-    def bag(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
-        if text not in known:
-            keys, _, weight = bags([text], size)
-            known[text] = keys, weight, int(weight.sum())
-        return known[text]
-
-    for left, right in pairs:
-        (keys, weight, total), (other_keys, other_weight, other_total) = bag(left), bag(right)
-        if not total or not other_total:
-            yield 0.0
-            continue
-        place = np.minimum(np.searchsorted(other_keys, keys), len(other_keys) - 1)
-        common = int(np.minimum(weight, other_weight[place])[other_keys[place] == keys].sum())
-        yield common / (total + other_total - common)
+
+def bag_of(text: bytes, size: int = SHINGLE_WORDS) -> Bag:
+    keys, _, weight = bags([text], size)
+    return keys, weight, int(weight.sum())
+
+
+def overlap(left: Bag, right: Bag) -> float:
+    """Exact weighted Jaccard similarity of two bags, 0 if one is empty."""
+    (keys, weight, total), (other_keys, other_weight, other_total) = left, right
+    if not total or not other_total:
+        return 0.0
+    place = np.minimum(np.searchsorted(other_keys, keys), len(other_keys) - 1)
+    common = int(np.minimum(weight, other_weight[place])[other_keys[place] == keys].sum())
+    return common / (total + other_total - common)
+
+
+def similarities(pairs: Iterable[tuple[bytes, bytes]], size: int = SHINGLE_WORDS) -> Iterator[float]:
+    """Exact similarity of the shingle bags of each pair of texts; a text that is in several pairs is cut into shingles once."""
+    known: dict[bytes, Bag] = {}
+    for pair in pairs:
+        for text in pair:
+            if text not in known:
+                known[text] = bag_of(text, size)
+        yield overlap(*(known[text] for text in pair))
 
 
 def similarity(left: bytes, right: bytes, size: int = SHINGLE_WORDS) -> float:

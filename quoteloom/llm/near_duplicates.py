@@ -8,10 +8,9 @@ the number of comparisons grows with the rows of a bucket, not with their
 pairs.  A comparison takes the exact similarity of the two whole texts, and
 linked texts form a class.
 
-Buckets are then searched again for links between classes: each text is
+Buckets are then searched once more for links between classes: each text is
 compared with the one of another class that its signature likes best among the
-nearest rows of the sorted bucket.  This is repeated for the buckets in which
-classes have changed, until it links nothing.
+nearest rows of the sorted bucket.
 
 That leaves few classes, but may still miss links.  So in the end all texts of a
 bucket that are in different classes are compared by their signatures, and every
@@ -28,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.bag_minhash import signatures, similarities
+from quoteloom.llm.bag_minhash import bag_of, overlap, signatures, similarities
 from quoteloom.llm.components import connected_components
 from quoteloom.llm.rows import NO_ID, rank_of, text_digest, written
 from quoteloom.llm.words import scramble, slices
@@ -39,6 +38,7 @@ BANDS, BAND_REGISTERS = 32, 4  # at the least similarity, one pair in twenty mil
 NEAREST_ROWS = 256
 MARGIN = 0.08  # a signature's estimate is off by 0.035 on average
 CELL_ROWS = 512
+TILE_TEXTS, TILE_BYTES = 256, 8 << 20  # of each side of a tile of pairs, on average
 MISSED_SHARE = 1e-6  # of the pairs at the least similarity, by the last comparison of signatures
 
 _SIGNED = "rank long, digest binary, codes binary, bands array<struct<band: long, place: long>>"
@@ -146,7 +146,9 @@ def _all_of_other_classes(least: int):
             apart = near[group[near] != group[near + step]]
             found = apart[np.count_nonzero(codes[apart] == codes[apart + step], axis=1) >= least]
             if len(found):
-                yield pa.RecordBatch.from_arrays([pa.array(node[found]), pa.array(node[found + step])], ["left", "right"])
+                ends = found, found + step
+                yield pa.RecordBatch.from_arrays([pa.array(column[end]) for column in (node, group) for end in ends],
+                                                 ["left", "right", "left_class", "right_class"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -178,6 +180,64 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     return written(compared.where(F.col("similarity") >= min_similarity).select("left", "right"), "near_duplicates")
 
 
+def _similar_of_tiles(min_similarity: float):
+    """The similar pairs of each tile, whose texts come first; classes that are linked already are not compared again."""
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, bag, root = None, {}, {}
+
+        def class_of(number: int) -> int:
+            while number != (above := root.get(number, number)):
+                root[number] = number = root.get(above, above)
+            return number
+
+        for batch in batches:
+            found = []
+            for at, left, right, left_class, right_class, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if at != tile:
+                    tile, bag, root = at, {}, {}
+                if text is not None:
+                    bag[left] = bag_of(text.encode())
+                    continue
+                left_class, right_class = class_of(left_class), class_of(right_class)
+                if left_class != right_class and overlap(bag[left], bag[right]) >= min_similarity:
+                    root[left_class] = right_class
+                    found.append((left, right))
+            lefts, rights = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(lefts, pa.int64()), pa.array(rights, pa.int64())], ["left", "right"])
+
+    return links
+
+
+def _similar_in_groups(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Like ``_similar``, for very many pairs among few texts that are alike but mostly not similar enough.
+
+    Texts are not sent to each pair but to tiles of pairs.  A tile takes pairs
+    whose left texts share their smallest partner, so a dense group of texts
+    makes few tiles, and each holds a limited number and size of texts.
+    """
+    pairs = written(pairs.where("left < right").unionByName(pairs.where("left > right").select(
+        F.col("right").alias("left"), F.col("left").alias("right"), F.col("right_class").alias("left_class"), F.col("left_class").alias("right_class")))
+        .groupBy("left", "right").agg(F.first("left_class").alias("left_class"), F.first("right_class").alias("right_class")), "near_duplicates")
+    partners = pairs.select("left", "right").unionByName(pairs.select(F.col("right").alias("left"), F.col("left").alias("right")))
+    grouped = written(pairs.join(partners.groupBy("left").agg(F.least("left", F.min("right")).alias("group")), "left"), "near_duplicates")
+
+    def ends(frame: DataFrame, *columns: str) -> DataFrame:
+        return frame.select(*columns, F.col("left").alias("node")).unionByName(frame.select(*columns, F.col("right").alias("node"))).distinct()
+
+    sizes = ends(grouped, "group").join(texts.select("node", F.octet_length("text").alias("bytes")), "node").groupBy("group").agg(
+        F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("bytes") / TILE_BYTES)).alias("blocks"))
+    block = lambda node: F.pmod(F.xxhash64(node), F.col("blocks"))
+    tiled = written(grouped.join(sizes, "group").select(F.xxhash64("group", block("left"), block("right")).alias("tile"),
+                                                        "left", "right", "left_class", "right_class"), "near_duplicates")
+    nothing = F.lit(None).cast("long")
+    sent = ends(tiled, "tile").join(texts, "node").select(
+        "tile", F.col("node").alias("left"), nothing.alias("right"), nothing.alias("left_class"), nothing.alias("right_class"), "text")
+    rows = sent.unionByName(tiled.withColumn("text", F.lit(None).cast("string")))
+    found = rows.repartition("tile").sortWithinPartitions("tile", F.col("right").asc_nulls_first()).mapInArrow(
+        _similar_of_tiles(min_similarity), "left long, right long")
+    return written(found, "near_duplicates")
+
+
 def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
     return components.select(F.col("node").alias("left"), F.col("component").alias("right")).unionByName(links)
 
@@ -197,28 +257,20 @@ def similar_components(texts: DataFrame, signed: DataFrame, min_similarity: floa
                     .join(involved.select("rank", "digest", "node").hint("merge"), ["rank", "digest"])
                     .groupBy("rank", "digest").agg(F.first("node").alias("node"), F.first("text").alias("text")).select("node", "text"), "near_duplicates")
     links = _similar(shared.select(F.col("center").alias("left"), F.col("node").alias("right")).unionByName(neighbours), texts, min_similarity)
-    searched, before = shared.select(*order), None
-    while True:
+    for last in (False, True):
         components = connected_components(links)
-        classes = involved.join(components, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("class"), "codes")
-        if before is not None:
-            # A bucket in which no text changed its class would give the same pairs again.
-            changed = classes.join(before, "node").where("class != old_class").select("node")
-            searched = shared.select(*order).join(shared.join(changed, "node", "left_semi").select("band").distinct(), "band", "left_semi")
-        before = classes.select("node", F.col("class").alias("old_class"))
+        classes = involved.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("class"), "codes")
+        if last:
+            break
         # Range partitions read their input twice, so the join is written first.
-        classed = written(searched.join(classes, "node"), "near_duplicates")
+        classed = written(shared.select(*order).join(classes, "node"), "near_duplicates")
         pairs = (classed.repartitionByRange(*order).sortWithinPartitions(*order).select("band", "node", "class", "codes")
                  .mapInArrow(_best_of_other_classes(min_similarity - MARGIN), "left long, right long"))
-        more = _similar(pairs, texts, min_similarity)
-        if more.isEmpty():
-            break
-        links = _joined(components, more)
+        links = _joined(components, _similar(pairs, texts, min_similarity))
     classed = written(shared.select("band", "node").join(classes.select("node", "class"), "node"), "near_duplicates")
     pairs = (_cells(classed).join(involved.select("node", "codes"), "node").repartition("cell").sortWithinPartitions("cell")
-             .mapInArrow(_all_of_other_classes(least_agreement(min_similarity)), "left long, right long"))
-    more = _similar(pairs, texts, min_similarity)
+             .mapInArrow(_all_of_other_classes(least_agreement(min_similarity)), "left long, right long, left_class long, right_class long"))
+    more = _similar_in_groups(pairs, texts, min_similarity)
     return components if more.isEmpty() else connected_components(_joined(components, more))
 
 
