@@ -38,7 +38,7 @@ BANDS, BAND_REGISTERS = 32, 4  # at the least similarity, one pair in twenty mil
 NEAREST_ROWS = 256
 MARGIN = 0.08  # a signature's estimate is off by 0.035 on average
 CELL_ROWS = 512
-TILE_TEXTS, TILE_BYTES = 256, 8 << 20  # of each side of a tile of pairs, on average
+TILE_TEXTS, TILE_BYTES = 256, 8 << 20  # of each of a tile's two blocks, on average
 MISSED_SHARE = 1e-6  # of the pairs at the least similarity, by the last comparison of signatures
 
 _SIGNED = "rank long, digest binary, codes binary, bands array<struct<band: long, place: long>>"
@@ -135,35 +135,66 @@ def _cells(classed: DataFrame) -> DataFrame:
             .select(F.xxhash64("band", "cell").alias("cell"), "node", "class"))
 
 
-def _all_of_other_classes(least: int):
-    """All pairs of rows of a cell that are in different classes and whose signatures agree in enough registers."""
-    def compared(cell: np.ndarray, node: np.ndarray, group: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        near, step = np.arange(len(cell)), 0
-        while len(near):
-            step += 1
-            near = near[near + step < len(cell)]
-            near = near[cell[near] == cell[near + step]]
-            apart = near[group[near] != group[near + step]]
-            found = apart[np.count_nonzero(codes[apart] == codes[apart + step], axis=1) >= least]
-            if len(found):
-                ends = found, found + step
-                yield pa.RecordBatch.from_arrays([pa.array(column[end]) for column in (node, group) for end in ends],
-                                                 ["left", "right", "left_class", "right_class"])
+def _alike(cell: np.ndarray, group: np.ndarray, codes: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all pairs of rows of a cell that are in different classes and whose signatures agree in enough registers."""
+    near, step = np.arange(len(cell)), 0
+    while len(near):
+        step += 1
+        near = near[near + step < len(cell)]
+        near = near[cell[near] == cell[near + step]]
+        apart = near[group[near] != group[near + step]]
+        found = apart[np.count_nonzero(codes[apart] == codes[apart + step], axis=1) >= least]
+        if len(found):
+            yield found, found + step
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            codes = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-            new = [*(batch.column(name).to_numpy() for name in ("cell", "node", "class")), codes]
-            rows = new if held is None else [np.concatenate(both) for both in zip(held, new)]
-            # The last cell may go on in the next batch.
-            whole = np.searchsorted(rows[0], rows[0][-1]) if len(rows[0]) else 0
-            yield from compared(*(column[:whole] for column in rows))
-            held = [column[whole:] for column in rows]
-        if held is not None:
-            yield from compared(*held)
 
-    return pairs
+def _code_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns cell, node, class, home and codes of sorted rows, cut between cells only."""
+    held = None
+    for batch in batches:
+        new = [*(batch.column(name).to_numpy() for name in ("cell", "node", "class", "home")), _code_rows(batch.column("codes"))]
+        rows = new if held is None else [np.concatenate(both) for both in zip(held, new)]
+        whole = np.searchsorted(rows[0], rows[0][-1]) if len(rows[0]) else 0
+        yield [column[:whole] for column in rows]
+        held = [column[whole:] for column in rows]
+    if held is not None:
+        yield held
+
+
+def _smallest_partners(least: int):
+    """Of each row with similar signatures of other classes in its cell: the smallest node among them and itself."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, node, group, _, codes in _whole_cells(batches):
+            smallest, paired = node.copy(), np.zeros(len(node), bool)
+            for one, other in _alike(cell, group, codes, least):
+                np.minimum.at(smallest, one, node[other])
+                np.minimum.at(smallest, other, node[one])
+                paired[one] = paired[other] = True
+            yield pa.RecordBatch.from_arrays([pa.array(node[paired]), pa.array(smallest[paired])], ["node", "home"])
+
+    return found
+
+
+def _partners_homes(least: int):
+    """Each row with its own home and those of its similar partners with smaller numbers; a pair shares one of them."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, node, group, home, codes in _whole_cells(batches):
+            homes, number = np.unique(home, return_inverse=True)
+            members, new, size = np.empty(0, np.int64), [], 0  # place times the number of homes, plus the home's number
+            for one, other in _alike(cell, group, codes, least):
+                shared = number[np.where(node[one] < node[other], one, other)]
+                new += [one * len(homes) + shared, other * len(homes) + shared]
+                size += 2 * len(one)
+                if size > 1 << 20:
+                    members, new, size = np.unique(np.concatenate([members, *new])), [], 0
+            place, number = np.divmod(np.unique(np.concatenate([members, *new])), max(1, len(homes)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[place]), pa.array(homes[number])], ["node", "home"])
+
+    return found
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -180,61 +211,65 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     return written(compared.where(F.col("similarity") >= min_similarity).select("left", "right"), "near_duplicates")
 
 
-def _similar_of_tiles(min_similarity: float):
-    """The similar pairs of each tile, whose texts come first; classes that are linked already are not compared again."""
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, bag, root = None, {}, {}
+def _links_of_tile(least: int, min_similarity: float):
+    """Links between the classes of a tile; classes that are linked already are not compared again."""
+    def links(tile: pa.Table) -> pa.Table:
+        tile = tile.combine_chunks().sort_by("node")
+        node, group, block = (tile[name].to_numpy() for name in ("node", "class", "block"))
+        classes, blocks, texts, bag, root = group.tolist(), block.tolist(), tile["text"], {}, {}
 
         def class_of(number: int) -> int:
-            while number != (above := root.get(number, number)):
-                root[number] = number = root.get(above, above)
+            while number in root:
+                number = root[number]
             return number
 
-        for batch in batches:
-            found = []
-            for at, left, right, left_class, right_class, text in zip(*(column.to_pylist() for column in batch.columns)):
-                if at != tile:
-                    tile, bag, root = at, {}, {}
-                if text is not None:
-                    bag[left] = bag_of(text.encode())
+        found = []
+        crossing = tile["low"][0].as_py() != tile["high"][0].as_py()
+        for one, other in _alike(np.zeros(len(node)), group, _code_rows(tile["codes"].combine_chunks()), least):
+            for i, j in zip(one.tolist(), other.tolist()):
+                if crossing and blocks[i] == blocks[j]:
+                    continue  # another tile has both
+                left, right = class_of(classes[i]), class_of(classes[j])
+                if left == right:
                     continue
-                left_class, right_class = class_of(left_class), class_of(right_class)
-                if left_class != right_class and overlap(bag[left], bag[right]) >= min_similarity:
-                    root[left_class] = right_class
-                    found.append((left, right))
-            lefts, rights = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(lefts, pa.int64()), pa.array(rights, pa.int64())], ["left", "right"])
+                for place in (i, j):
+                    if place not in bag:
+                        bag[place] = bag_of(texts[place].as_py().encode())
+                if overlap(bag[i], bag[j]) >= min_similarity:
+                    root[left] = right
+                    found.append((node[i], node[j]))
+        lefts, rights = zip(*found) if found else ((), ())
+        return pa.table({"left": pa.array(lefts, pa.int64()), "right": pa.array(rights, pa.int64())})
 
     return links
 
 
-def _similar_in_groups(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Like ``_similar``, for very many pairs among few texts that are alike but mostly not similar enough.
+def _missed_links(classed: DataFrame, codes: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Links between different classes of a bucket, from all pairs whose signatures may be of similar texts.
 
-    Texts are not sent to each pair but to tiles of pairs.  A tile takes pairs
-    whose left texts share their smallest partner, so a dense group of texts
-    makes few tiles, and each holds a limited number and size of texts.
+    In a dense group of texts that are alike but not similar enough such pairs
+    grow with the square of its size, so they never become rows.  Cells of the
+    buckets only say which texts belong together: a text joins its smallest
+    partner (its home), and the homes of its other partners.  Then each home's
+    texts are sent once to tiles of limited size, which compare all their pairs.
     """
-    pairs = written(pairs.where("left < right").unionByName(pairs.where("left > right").select(
-        F.col("right").alias("left"), F.col("left").alias("right"), F.col("right_class").alias("left_class"), F.col("left_class").alias("right_class")))
-        .groupBy("left", "right").agg(F.first("left_class").alias("left_class"), F.first("right_class").alias("right_class")), "near_duplicates")
-    partners = pairs.select("left", "right").unionByName(pairs.select(F.col("right").alias("left"), F.col("left").alias("right")))
-    grouped = written(pairs.join(partners.groupBy("left").agg(F.least("left", F.min("right")).alias("group")), "left"), "near_duplicates")
-
-    def ends(frame: DataFrame, *columns: str) -> DataFrame:
-        return frame.select(*columns, F.col("left").alias("node")).unionByName(frame.select(*columns, F.col("right").alias("node"))).distinct()
-
-    sizes = ends(grouped, "group").join(texts.select("node", F.octet_length("text").alias("bytes")), "node").groupBy("group").agg(
+    least = least_agreement(min_similarity)
+    cells = written(_cells(classed), "near_duplicates")
+    dealt = lambda rows: rows.select("cell", "node", "class", "home", "codes").repartition("cell").sortWithinPartitions("cell")
+    first = dealt(cells.join(codes, "node").withColumn("home", F.col("node"))).mapInArrow(_smallest_partners(least), "node long, home long")
+    homes = written(first.groupBy("node").agg(F.min("home").alias("home")), "near_duplicates")
+    members = written(dealt(cells.join(codes, "node").join(homes, "node")).mapInArrow(_partners_homes(least), "node long, home long").distinct(), "near_duplicates")
+
+    lengths = texts.select("node", F.octet_length("text").alias("bytes"))
+    blocks = members.join(lengths, "node").groupBy("home").agg(
         F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("bytes") / TILE_BYTES)).alias("blocks"))
-    block = lambda node: F.pmod(F.xxhash64(node), F.col("blocks"))
-    tiled = written(grouped.join(sizes, "group").select(F.xxhash64("group", block("left"), block("right")).alias("tile"),
-                                                        "left", "right", "left_class", "right_class"), "near_duplicates")
-    nothing = F.lit(None).cast("long")
-    sent = ends(tiled, "tile").join(texts, "node").select(
-        "tile", F.col("node").alias("left"), nothing.alias("right"), nothing.alias("left_class"), nothing.alias("right_class"), "text")
-    rows = sent.unionByName(tiled.withColumn("text", F.lit(None).cast("string")))
-    found = rows.repartition("tile").sortWithinPartitions("tile", F.col("right").asc_nulls_first()).mapInArrow(
-        _similar_of_tiles(min_similarity), "left long, right long")
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    tiles = members.join(blocks, "home").select("home", "node", block.alias("block"), other).select(
+        "home", "node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    classes = classed.select("node", "class").distinct()
+    rows = tiles.join(classes, "node").join(codes, "node").join(texts, "node")
+    found = rows.groupBy("home", "low", "high").applyInArrow(_links_of_tile(least, min_similarity), "left long, right long")
     return written(found, "near_duplicates")
 
 
@@ -268,9 +303,7 @@ def similar_components(texts: DataFrame, signed: DataFrame, min_similarity: floa
                  .mapInArrow(_best_of_other_classes(min_similarity - MARGIN), "left long, right long"))
         links = _joined(components, _similar(pairs, texts, min_similarity))
     classed = written(shared.select("band", "node").join(classes.select("node", "class"), "node"), "near_duplicates")
-    pairs = (_cells(classed).join(involved.select("node", "codes"), "node").repartition("cell").sortWithinPartitions("cell")
-             .mapInArrow(_all_of_other_classes(least_agreement(min_similarity)), "left long, right long, left_class long, right_class long"))
-    more = _similar_in_groups(pairs, texts, min_similarity)
+    more = _missed_links(classed, involved.select("node", "codes"), texts, min_similarity)
     return components if more.isEmpty() else connected_components(_joined(components, more))
 
 
