@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
+import numpy as np
+
 GPT2_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken's pattern gives up on runs of white space of about a million characters.
+_LONG_SPACE = 100_000
+_SPACES = re.compile(rf"\s{{{_LONG_SPACE}}}")
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -61,4 +68,19 @@ def byte_encoder(path: str):
     letters = _byte_letters()
     ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding(os.path.basename(path), pat_str=GPT2_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+    @lru_cache(maxsize=1)
+    def library():
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) > _LONG_SPACE and _SPACES.search(text):
+            return np.array(library().encode(text, add_special_tokens=False).ids, np.uint32)
+        return encoding.encode_to_numpy(text, allowed_special="all")
+
+    return encode
