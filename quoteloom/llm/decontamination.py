@@ -19,7 +19,7 @@ from quoteloom.llm.rows import NO_ID, rank_of, text_digest, written
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 20  # shingle bags of similarity 0.8 differ in 10 of 64 bits on average
+RADIUS = 23  # what the blocks guarantee; shingle bags of similarity 0.8 differ in 10 of 64 bits on average
 NEAR_BYTES = [mask for mask in range(256) if mask.bit_count() <= 2]
 BLOCK_SHINGLES = 500_000
 
@@ -73,18 +73,26 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_similar
     places = items.select("length", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
     blocks = places.count() // BLOCK_SHINGLES + 1
 
-    texts = (documents.where("text is not null")
-             .select(rank_of(F.col("doc_id")).alias("rank"), "text", _word_hashes(F.col("text")).alias("words"))
-             .select("rank", "text", "words", F.posexplode(_shingles(F.col("words"))).alias("place", "shingle")))
-    start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("offset"), F.size("words") - F.col("length")))
+    texts = documents.where("text is not null").select(
+        rank_of(F.col("doc_id")).alias("rank"), text_digest(F.col("text")).alias("digest"), "text")
+    # Only ids, digests and places go with each shingle: a long text must not be copied for every word of it.
+    # Outer generators keep Spark from testing beforehand whether an array is empty, which hashes all words for each of them.
+    shingles = (texts.withColumn("words", _word_hashes(F.col("text")))
+                .select("rank", "digest", F.size("words").alias("n_words"), _shingles(F.col("words")).alias("shingles"))
+                .select("rank", "digest", "n_words", F.posexplode_outer("shingles").alias("place", "shingle")))
+    start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("offset"), F.col("n_words") - F.col("length")))
     found = [
-        texts.join(F.broadcast(places.where(F.pmod(F.xxhash64("shingle"), F.lit(blocks)) == block)), "shingle")
-        .select("rank", text_digest(F.col("text")).alias("digest"), start.alias("first_word"), "length",
-                F.slice("words", start + 1, F.col("length")).alias("window"))
+        shingles.join(F.broadcast(places.where(F.pmod(F.xxhash64("shingle"), F.lit(blocks)) == block)), "shingle")
+        .select("rank", "digest", start.alias("first_word"), "length")
         for block in range(blocks)]
+    laid = written(reduce(DataFrame.unionByName, found).distinct().groupBy("rank", "digest").agg(
+        F.collect_list(F.struct("first_word", "length")).alias("laid")), "decontamination")
+    cut = F.transform("laid", lambda at: F.struct(
+        at["first_word"].alias("first_word"), at["length"].alias("length"), F.slice("words", at["first_word"] + 1, at["length"]).alias("window")))
     windows = written(
-        reduce(DataFrame.unionByName, found).dropDuplicates(["rank", "digest", "first_word", "length"])
-        .withColumn("shingles", _shingles(F.col("window"))).drop("window")
+        texts.join(laid, ["rank", "digest"]).dropDuplicates(["rank", "digest"])
+        .select("rank", "digest", "laid", _word_hashes(F.col("text")).alias("words"))
+        .select("rank", "digest", F.inline_outer(cut)).withColumn("shingles", _shingles(F.col("window"))).drop("window")
         .withColumn("print", _fingerprint(F.col("shingles"))), "decontamination")
 
     filed = items.select("item", "length", F.posexplode(_bytes(F.col("item_print"))).alias("byte", "value")).select(
