@@ -21,6 +21,8 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_LONGEST_REPEAT = 200
+BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that powers never vanish
+BLOCK = 1 << 18
 
 _REPORT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "longest_repeat long, base_failed boolean, kept boolean")
@@ -34,50 +36,68 @@ def repeat_lengths(hashes: np.ndarray, offsets: np.ndarray, shortest: int = SHOR
     built over the positions whose first ``shortest`` words occur again.
     """
     count = len(hashes)
-    windows = window_hashes(hashes, shortest)
-    text_of = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
-    starts = np.flatnonzero(window_starts(offsets, shortest))
-    keys = scramble(windows[starts] ^ scramble(text_of[starts] + np.uint64(1)))
+    starts = np.flatnonzero(window_starts(offsets, shortest)).astype(np.uint32)
+    keys = window_hashes(hashes, shortest)[starts]
+    keys = scramble(keys ^ scramble(_text_of(starts, offsets).astype(np.uint64) + np.uint64(1)))
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     same = keys[1:] == keys[:-1]
     twice = np.concatenate((same, [False])) | np.concatenate(([False], same)) if len(keys) else np.zeros(0, bool)
-    suffixes = starts[order][twice]
+    suffixes, keys = starts[order[twice]], keys[twice]
+    del starts, order, same, twice
     if not len(suffixes):
-        return suffixes, suffixes
+        return suffixes.astype(np.int64), suffixes.astype(np.int64)
 
     # Ranks by the first 8, 16, 32, ... words.  A position that occurs once has a rank of its own.
-    rank = np.arange(count, 2 * count + 1)
-    rank[suffixes] = np.cumsum(np.concatenate(([True], keys[twice][1:] != keys[twice][:-1]))) - 1
-    levels, span = [rank], shortest
-    while True:
-        first, second = levels[-1][suffixes], levels[-1][np.minimum(suffixes + span, count)]
-        order = np.lexsort((second, first))
-        suffixes, first, second = suffixes[order], first[order], second[order]
-        new = np.concatenate(([True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
-        if new.all():
-            break
-        rank = np.arange(count, 2 * count + 1)
-        rank[suffixes] = np.cumsum(new) - 1
-        levels.append(rank)
+    new, span = np.concatenate(([True], keys[1:] != keys[:-1])), shortest
+    del keys
+    while not new.all():
+        rank = np.arange(count, 2 * count + 1, dtype=np.uint32)
+        rank[suffixes] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+        pairs = rank[suffixes].astype(np.uint64) << np.uint64(32)
+        pairs |= rank[np.minimum(suffixes + np.uint32(span), np.uint32(count))]
+        del rank
+        order = np.argsort(pairs, kind="stable")
+        suffixes, pairs = suffixes[order], pairs[order]
+        new = np.concatenate(([True], pairs[1:] != pairs[:-1]))
+        del order, pairs
         span *= 2
 
-    # Longest common prefix of neighbours in the suffix array, from the longest span down to single words.
-    left, right = suffixes[:-1].copy(), suffixes[1:].copy()
-    for level in reversed(levels):
-        equal = level[left] == level[right]
-        left[equal] += span
-        right[equal] += span
-        span //= 2
-    ends = np.append(offsets[1:][text_of[suffixes].astype(int)], 0)[:-1]
-    going = left > suffixes[:-1]
-    for _ in range(shortest - 1):
-        going &= (left < ends[:-1]) & (right < ends[1:]) & (text_of[suffixes[:-1]] == text_of[suffixes[1:]])
-        going[going] = hashes[left[going]] == hashes[right[going]]
-        left[going] += 1
-        right[going] += 1
-    common = left - suffixes[:-1]
-    return suffixes, np.maximum(np.append(common, 0), np.insert(common, 0, 0))
+    common = _common_prefixes(hashes, offsets, suffixes, span)
+    return suffixes.astype(np.int64), np.maximum(np.append(common, 0), np.insert(common, 0, 0))
+
+
+def _text_of(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.searchsorted(offsets, places, "right") - 1
+
+
+def _common_prefixes(hashes: np.ndarray, offsets: np.ndarray, suffixes: np.ndarray, span: int) -> np.ndarray:
+    """Words that each suffix shares with the next one of its text, fewer than ``2 * span``.
+
+    Runs of words are compared by hashes of all words before their ends, from
+    the longest run down to single words, so memory does not grow with ``span``.
+    """
+    powers = np.full(len(hashes) + 1, BASE)
+    powers[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[:-1], out=sums[1:])
+    common = np.zeros(len(suffixes) - 1, np.int64)
+    for at in range(0, len(common), BLOCK):
+        pair = suffixes[at:at + BLOCK + 1].astype(np.int64)
+        early, late = np.minimum(pair[:-1], pair[1:]), np.maximum(pair[:-1], pair[1:])
+        text = _text_of(late, offsets)
+        room = np.where(text == _text_of(early, offsets), offsets[text + 1] - late, 0)
+        shift, length = powers[late - early], np.zeros(len(early), np.int64)
+        step = 1 << (span.bit_length() - 1)
+        while step:
+            going = np.flatnonzero(length + step <= room)
+            a, b = early[going] + length[going], late[going] + length[going]
+            going = going[(sums[a + step] - sums[a]) * shift[going] == sums[b + step] - sums[b]]
+            length[going] += step
+            step //= 2
+        common[at:at + BLOCK] = length
+    return common
 
 
 def repeated_words(texts: list[bytes], shortest: int = SHORTEST_REPEAT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
