@@ -4,7 +4,8 @@ Three patterns find assignments to names such as ``password``, cloud access
 keys and long hexadecimal strings.  Beyond these, a string that follows a
 sensitive word is reported when it is new to its surroundings: zstandard, primed
 with a dictionary of identifiers and code words, compresses the text before the
-string with and without it, and a secret costs nearly all of its bytes.
+string with and without it, and a secret costs nearly as much as a random string
+of the same kind of characters.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ SENSITIVE = re.compile(
 # A private key from its header to its footer; the lines between are the candidate.
 KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?)-----\s*+((?:[^-]|-(?!----))++)-----END \1-----", re.A)
 CONTEXT_CHARS = 400
-MIN_NOVELTY = 0.7
+MIN_NOVELTY = 0.93  # of what a random string of the same characters costs
+HEX_DIGITS = re.compile("[0-9A-Fa-f-]+")
 
 # Identifiers and code words that stand near credentials without being secret.
 IDENTIFIERS = """
@@ -64,6 +66,11 @@ def novelty(before: str, candidate: str) -> float:
     return (size(before + candidate) - size(before)) / len(candidate)
 
 
+def random_cost(candidate: str) -> float:
+    """Bytes that a character of a random string takes: a hexadecimal digit half a byte, others one of 64 signs."""
+    return (4 if HEX_DIGITS.fullmatch(candidate) else 6) / 8
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Matches of the three patterns, by start."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
@@ -83,7 +90,7 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
         if (any(a < end and start < b for a, _, b in known) or not re.search("[0-9]", value)
                 or not re.search("[A-Za-z]", value)):
             continue
-        if novelty(text[max(0, start - CONTEXT_CHARS):start], value) >= MIN_NOVELTY:
+        if novelty(text[max(0, start - CONTEXT_CHARS):start], value) >= MIN_NOVELTY * random_cost(value):
             spans.append((start, 3, end))
     return spans
 
