@@ -8,11 +8,14 @@ matches add up to the maximal repeats, and these words go from all documents
 but the first.
 
 Blocks and rolling windows travel as sorted binary runs, one per hash bucket,
-which takes a few bytes a word.  Copies of a whole text are settled beforehand.
+which takes a few bytes a word.  Where the corpus is so large that a bucket would
+outgrow a task, runs are split once more on their way, so buckets grow in number
+and not in size.  Copies of a whole text are settled beforehand.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +29,7 @@ from quoteloom.llm.words import hash_texts, hash_words, slices, window_hashes, w
 
 PASSAGE_WORDS = 50
 BUCKET_BITS = 12
+BUCKET_BYTES = 1 << 26  # of text, whose windows one task looks up
 
 _RUNS = "bucket int, once binary, often binary, blocks binary, ranks binary, places binary"
 _BLOCKS = "rank long, block long"
@@ -41,9 +45,12 @@ def _with_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             at += len(texts)
 
 
-def _bucket_runs(block: int, bits: int):
-    """Per bucket of hashes: the rolling windows seen in one text, those seen in several, and the blocks with their places."""
-    shift, buckets = np.uint64(64 - bits), np.arange(1 << bits)
+def _bucket_runs(block: int, kind: type):
+    """Per bucket of hashes: the rolling windows seen in one text, those seen in several, and the blocks with their places.
+
+    Hashes are kept as integers of ``kind``.
+    """
+    shift, buckets = np.uint64(64 - BUCKET_BITS), np.arange(1 << BUCKET_BITS)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ranks, texts, _ in _with_ranks(batches):
@@ -66,22 +73,43 @@ def _bucket_runs(block: int, bits: int):
             for values, others in ((ordered[first[~several]], ()), (ordered[first[several]], ()),
                                    (windows[fixed], (ranks[text_of[fixed]], place[fixed] // block))):
                 cuts = np.append(np.searchsorted(values >> shift, buckets), len(values))
-                short = (values & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-                for column in (short, *others):
+                for column in (values.astype(kind), *others):
                     columns.append(pa.array([column[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()))
             yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), *columns], ["bucket", "once", "often", "blocks", "ranks", "places"])
 
     return runs
 
 
-def _found_blocks(bucket: pa.Table) -> pa.Table:
+def _joined(runs: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(runs.column(name).to_pylist()), kind)
+
+
+def _finer_runs(bits: int):
+    """Split runs of one bucket by the next bits of their hashes."""
+    def split(runs: pa.Table) -> pa.Table:
+        columns = [pa.array(runs.column("bucket")[0].as_py() * (1 << bits) + np.arange(1 << bits), pa.int32())]
+        for name, others in (("once", ()), ("often", ()), ("blocks", ("ranks", "places"))):
+            values = _joined(runs, name, np.uint64)
+            part = (values << np.uint64(BUCKET_BITS)) >> np.uint64(64 - bits)
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1))
+            for column in (values, *[_joined(runs, other, np.int64) for other in others]):
+                column = column[order]
+                columns.append(pa.array([column[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()))
+        return pa.Table.from_arrays(columns, ["bucket", "once", "often", "blocks", "ranks", "places"])
+
+    return split
+
+
+def _found_blocks(kind: type):
     """Blocks that some other document holds at any place."""
-    def joined(name, kind):
-        return np.frombuffer(b"".join(bucket.column(name).to_pylist()), kind)
-    once = np.sort(joined("once", np.uint32))
-    wanted = np.concatenate((once[1:][once[1:] == once[:-1]], joined("often", np.uint32)))
-    once_only = np.isin(joined("blocks", np.uint32), wanted)
-    return pa.table({"rank": joined("ranks", np.int64)[once_only], "block": joined("places", np.int64)[once_only]})
+    def found(bucket: pa.Table) -> pa.Table:
+        once = np.sort(_joined(bucket, "once", kind))
+        wanted = np.concatenate((once[1:][once[1:] == once[:-1]], _joined(bucket, "often", kind)))
+        held = np.isin(_joined(bucket, "blocks", kind), wanted)
+        return pa.table({"rank": _joined(bucket, "ranks", np.int64)[held], "block": _joined(bucket, "places", np.int64)[held]})
+
+    return found
 
 
 def _candidate_windows(size: int, block: int):
@@ -108,14 +136,14 @@ def _candidate_windows(size: int, block: int):
     return windows
 
 
-def drop_repeated_passages(documents: DataFrame, size: int = PASSAGE_WORDS, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, size: int = PASSAGE_WORDS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed and ``kept``, the words that stay joined by spaces.
 
     A word goes if a run of ``size`` words around it also starts in a document
     with a smaller id.  A null text has no words.  Documents without an id come
     after all others and do not remove words from each other; the same holds for
-    rows that share an id.  ``bucket_bits`` sets how finely the lookup is dealt
-    out: a bucket holds about 6 bytes * words / 2**bucket_bits.
+    rows that share an id.  ``bucket_bytes`` is how much text a bucket of the
+    lookup may stand for; it takes up to twice as much memory.
     """
     block = size // 2
     rows = documents.select(rank_of(F.col("doc_id")).alias("rank"), "text")
@@ -127,8 +155,13 @@ def drop_repeated_passages(documents: DataFrame, size: int = PASSAGE_WORDS, buck
         "rank", "text", F.coalesce(F.array_contains("copied", text_digest(F.col("text"))), F.lit(False)).alias("is_copy"))
 
     originals = texts.where("not is_copy")
-    found = (originals.select("rank", "text").mapInArrow(_bucket_runs(block, bucket_bits), _RUNS)
-             .groupBy("bucket").applyInArrow(_found_blocks, _BLOCKS)
+    total = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    finer = max(0, math.ceil(math.log2(max(1, total) / bucket_bytes)) - BUCKET_BITS)
+    kind = np.uint64 if finer else np.uint32
+    runs = originals.select("rank", "text").mapInArrow(_bucket_runs(block, kind), _RUNS)
+    if finer:
+        runs = runs.groupBy("bucket", F.pmod(F.hash("once", "often"), F.lit(1 << finer))).applyInArrow(_finer_runs(finer), _RUNS)
+    found = (runs.groupBy("bucket").applyInArrow(_found_blocks(kind), _BLOCKS)
              .groupBy("rank").agg(F.collect_list("block").alias("found")))
     candidates = originals.join(found, "rank").select("rank", "text", "found").mapInArrow(_candidate_windows(size, block), _WINDOWS)
     # Unsettled windows of one hash are at most one a run of texts, so no partition holds a row per document.
