@@ -1,20 +1,19 @@
 """Scores texts by a language model learned from the corpus itself.
 
-The model mixes word counts with a model of spelling.  Counts are kept per
-language, so a document's words are weighed against texts in its own language;
-what discounting takes from them goes to the spelling model, which codes every
-word bit by bit and so gives new words a true probability.
-
-The lexicon of all words is a distributed table.  Only words above a fixed
-share of the corpus, at most ``1 / COMMON_SHARE``, and the spelling model's
-tables of fixed size are sent to the executors whole.
+Words used often enough form a vocabulary of bounded size, which the executors
+get whole.  Context mixing forecasts each of them from the words before it (see
+``context_mixing``); all other words share one sign there and are then told
+apart by their uses, unknown words counting as one.
+
+The counts of contexts grow with the corpus and never meet in one place: texts
+are cut into blocks, each block asks for its distinct contexts in buckets, and
+the task for a bucket joins the counts of all blocks and answers with forecasts.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -23,18 +22,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.llm.context_mixing import Vocabulary, keys_of, log10_probabilities
 from quoteloom.llm.rows import written
-from quoteloom.llm.spelling_model import GATES, ORDERS, SLOT_BITS, STEPS, Mixer, count_bits, empty_counts
+from quoteloom.llm.words import scramble
 
 FOLDS, HELD_OUT_FOLD = 7, 2
-CLASSES = 16
-COMMON_SHARE = 1 / 1_000_000
-SPELLING_SHARE = 0.9
-END = "\n"  # ends a text; no word holds it
-
-_COUNTED = "word string, class int, trained long, seen long"
-_SLICES = 64
-_PARTIAL = "row long, doc_id long, held_out boolean, class int, n_tokens long, n_known long, base double, score double, word string, times long"
+COMMON_SHARE = 1 / 1_000_000  # the vocabulary has at most 1 / COMMON_SHARE words
+MIN_USES = 5
+BLOCK_WORDS = 1 << 20
+BUCKET_WORDS = 1 << 22  # there is a bucket of contexts for so many words of the corpus
+
+_CODED = pa.schema([
+    ("texts", pa.list_(pa.struct([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
+                                  ("n_known", pa.int64()), ("base_score", pa.float64())]))),
+    ("rare", pa.list_(pa.struct([("row", pa.int64()), ("learned", pa.int32()), ("word", pa.string()), ("times", pa.int64())]))),
+    ("rows", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32())), ("places", pa.binary()),
+    ("asked", pa.list_(pa.struct([("bucket", pa.int64()), ("keys", pa.binary()), ("uses", pa.binary())])))])
+_CODED_DDL = """texts array<struct<row: long, doc_id: long, held_out: boolean, n_tokens: long, n_known: long, base_score: double>>,
+    rare array<struct<row: long, learned: int, word: string, times: long>>, rows array<long>, starts array<int>, places binary,
+    asked array<struct<bucket: long, keys: binary, uses: binary>>"""
 
 
 def held_out(doc_id: Column) -> Column:
@@ -46,156 +52,158 @@ def _words(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), b"\n"]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte place by byte place."""
+    import zstandard
+
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    import zstandard
+
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of each language with their uses in training and in all documents."""
-    counters: defaultdict[tuple[int, bool], Counter] = defaultdict(Counter)
+    """Words with their uses in training and in all documents."""
+    counters = {False: Counter(), True: Counter()}
 
     def flush():
-        parts = [pa.RecordBatch.from_arrays(
-            [pa.array(counter.keys(), pa.binary()).cast(pa.string()), pa.array(np.full(len(counter), group, np.int32)),
-             pa.array(np.fromiter(counter.values(), np.int64, len(counter)) * (not held)),
-             pa.array(counter.values(), pa.int64())], ["word", "class", "trained", "seen"])
-            for (group, held), counter in counters.items()]
-        counters.clear()
-        return parts
+        for held, counter in counters.items():
+            uses = np.fromiter(counter.values(), np.int64, len(counter))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(counter.keys(), pa.binary()).cast(pa.string()), pa.array(uses * (not held)), pa.array(uses)], ["word", "trained", "seen"])
+            counter.clear()
 
     for batch in batches:
-        for text, group, held in zip(batch.column("text").cast(pa.binary()), batch.column("class").to_pylist(), batch.column("held_out").to_pylist()):
-            counters[group, held].update(_words(text.as_py()))
+        for text, held in zip(batch.column("text").cast(pa.binary()), batch.column("held_out").to_pylist()):
+            counters[held].update(_words(text.as_py()))
         if sum(map(len, counters.values())) > 400_000:
             yield from flush()
     yield from flush()
 
 
-def _learn_spelling(lexicon: DataFrame) -> Mixer:
-    """Count the bits of all words known from training, then fit the mixer; only sums of fixed size reach the driver."""
-    known = lexicon.where("trained > 0").select("word")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = empty_counts()
-        for batch in batches:
-            count_bits(batch.column("word").cast(pa.binary()).to_pylist(), counts)
-        parts = counts.reshape(_SLICES, -1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(_SLICES), pa.int32()), pa.array([zlib.compress(part.tobytes(), 1) for part in parts], pa.binary())], ["slice", "counts"])
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(zlib.decompress(part.as_py()), np.float32) for part in parts.column("counts"))
-        return pa.table({"slice": parts.column("slice")[:1], "counts": pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())})
-
-    sums = known.mapInArrow(count, "slice int, counts binary").groupBy("slice").applyInArrow(add, "slice int, counts binary").collect()
-    counts = empty_counts()
-    for row in sums:
-        counts.reshape(_SLICES, -1)[row["slice"]] = np.frombuffer(zlib.decompress(row["counts"]), np.float32)
-    shared = lexicon.sparkSession.sparkContext.broadcast(counts)
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, words = Mixer(shared.value), 0
-        for batch in batches:
-            mixer.learn(batch.column("word").cast(pa.binary()).to_pylist())
-            words += batch.num_rows
-        values = np.concatenate(([1.0], mixer.weights.ravel(), mixer.hits.ravel())) * words
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values)], ["place", "value"])
-
-    rows = known.mapInArrow(fit, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").collect()
-    values = np.array([row["value"] for row in rows])
-    if not len(values) or not values[0]:
-        return Mixer(counts)
-    weights, hits = np.split(values[1:] / values[0], [GATES * len(ORDERS)])
-    return Mixer(counts, weights.reshape(len(ORDERS), GATES), hits.reshape(8, STEPS, 2))
-
-
-def _discount(once: int, twice: int) -> float:
-    return once / (once + 2 * twice) if once and twice else 0.7
+class _Coder:
+    """Turns texts into blocks of context keys, and sums up what needs the vocabulary alone."""
 
+    def __init__(self, numbers: dict[bytes, int], vocabulary: Vocabulary, base: np.ndarray, buckets: int):
+        self.numbers, self.vocabulary, self.base, self.buckets = numbers, vocabulary, base, buckets
 
-def score_texts(documents: DataFrame, language: str | None = "lang") -> DataFrame:
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rare_word = self.numbers[b""]
+        known = self.vocabulary.trained > 0
+        known[rare_word] = False
+        for batch in batches:
+            for tested in (False, True):
+                texts, rare, keys, size = [], [], [], 0
+                for row, doc_id, text, held in zip(*(batch.column(name) for name in ("row", "doc_id", "text", "held_out"))):
+                    if held.as_py() != tested:
+                        continue
+                    words = _words((text.as_py() or "").encode())
+                    numbers = np.fromiter(map(self.numbers.get, words, repeat(rare_word)), np.int64, len(words))
+                    row = row.as_py()
+                    texts.append((row, doc_id.as_py(), tested, len(words), int(known[numbers].sum()), float(self.base[numbers].sum())))
+                    rare += [(row, int(not tested), word.decode(), times)
+                             for word, times in Counter([words[i] for i in np.flatnonzero(numbers == rare_word)]).items()]
+                    keys.append(keys_of(numbers, self.vocabulary.start, tested))
+                    size += len(words)
+                    if size >= BLOCK_WORDS:
+                        yield from self._blocks(texts, rare, keys)
+                        texts, rare, keys, size = [], [], [], 0
+                if texts:
+                    yield from self._blocks(texts, rare, keys)
+
+    def _blocks(self, texts: list, rare: list, keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        owners = np.repeat([text[0] for text in texts], [len(x) for x in keys])
+        joined = np.concatenate(keys)
+        for at in range(0, len(joined), BLOCK_WORDS):
+            rows, part = owners[at:at + BLOCK_WORDS], joined[at:at + BLOCK_WORDS]
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            distinct, places, times = np.unique(part, return_inverse=True, return_counts=True)
+            bucket = (scramble(self.vocabulary.contexts(distinct).astype(np.uint64)) % np.uint64(self.buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
+            distinct, times, bucket = distinct[order], times[order].astype(np.int32), bucket[order]
+            edges = [*np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket)]
+            asked = [(int(bucket[a]), _packed(np.diff(distinct[a:b], prepend=0)), _packed(times[a:b])) for a, b in zip(edges, edges[1:])]
+            values = (texts, rare, rows[starts].tolist(), starts.tolist(), _packed(rank[places]), asked)
+            named = [[_named(field.type, value)] for field, value in zip(_CODED, values)]
+            yield pa.RecordBatch.from_arrays([pa.array(value, field.type) for field, value in zip(_CODED, named)], schema=_CODED)
+            texts, rare = [], []
+
+
+def _named(kind: pa.DataType, value: object) -> object:
+    """Tuples as structs, where the type is a list of them."""
+    if pa.types.is_list(kind) and pa.types.is_struct(kind.value_type):
+        names = [field.name for field in kind.value_type]
+        return [dict(zip(names, entry)) for entry in value]
+    return value
+
+
+def score_texts(documents: DataFrame) -> DataFrame:
     """One row per document with the log10 probabilities of its text.
 
     Columns: doc_id, held_out, n_tokens (its words and one end), n_known (those
     found in training texts), train_tokens (of the whole corpus), base_score
     (by add-one word counts alone) and score (by the model).
-    Documents whose id falls into the held-out fold are not learned from.  A
-    null text counts as empty; repeated rows count and are scored each.
-    ``language`` names a column that tells languages apart, if there is one.
+    Documents whose id falls into the held-out fold are not learned from.  Each
+    word of the others is forecast from all its other uses.  A null text counts
+    as empty; repeated rows count and are scored each.
     """
-    group = F.pmod(F.hash(F.col(language)), F.lit(CLASSES)) if language else F.lit(0)
-    texts = documents.select(F.col("doc_id").cast("long"), "text", held_out(F.col("doc_id")).alias("held_out"), group.cast("int").alias("class"))
-    counted = (texts.select("text", "held_out", "class").mapInArrow(_count_words, _COUNTED)
-               .groupBy("word", "class").agg(F.sum("trained").alias("trained"), F.sum("seen").alias("seen")))
-    lexicon = written(
-        counted.groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("seen").alias("seen"),
-                                    F.collect_list(F.struct("class", F.col("trained").alias("uses"))).alias("classes")), "language_model")
-    sizes = lexicon.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (
-        F.col("trained"), (F.col("trained") > 0).cast("long"), (F.col("trained") == 1).cast("long"), (F.col("trained") == 2).cast("long"), F.col("seen"))]).first()
-    total, distinct, once, twice, seen = map(int, sizes)
-    by_class = {row["class"]: (row["uses"], row["words"]) for row in lexicon.select(F.inline("classes")).where("uses > 0")
-                .groupBy("class").agg(F.sum("uses").alias("uses"), F.count("*").alias("words")).collect()}
-    class_uses = np.array([by_class.get(z, (1, 0))[0] for z in range(CLASSES)])
-    discount = _discount(once, twice)
-    shared = lexicon.sparkSession.sparkContext.broadcast(_learn_spelling(lexicon))
-
-    def give_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column("word").cast(pa.binary()).to_pylist()
-            trained = batch.column("trained").to_numpy()
-            spelled = SPELLING_SHARE * 10 ** np.maximum(shared.value.log10_probabilities(words), -300)
-            low = spelled + (1 - SPELLING_SHARE) * np.maximum(trained - discount, 0) / max(1, total)
-            scores = np.empty((len(words), CLASSES))
-            for z in range(CLASSES):
-                uses, kinds = by_class.get(z, (0, 0))
-                scores[:, z] = low * (discount * kinds / uses if uses else 1)
-            classes = batch.column("classes")
-            owner, entries = classes.value_parent_indices().to_numpy(), classes.flatten()
-            z, uses = entries.field("class").to_numpy(), entries.field("uses").to_numpy()
-            owner, z, uses = (x[uses > 0] for x in (owner, z, uses))
-            np.add.at(scores, (owner, z), (uses - discount) / class_uses[z])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("trained"), batch.column("seen"),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * CLASSES, pa.int32()), pa.array(np.log10(scores).astype(np.float32).ravel()))],
-                ["word", "trained", "seen", "scores"])
-
-    scored = written(lexicon.mapInArrow(give_scores, "word string, trained long, seen long, scores array<float>"), "language_model")
-    frequent = (scored.where(F.col("seen") >= max(1, math.ceil(COMMON_SHARE * seen)))
-                .select(F.col("word").cast("binary").alias("word"), "trained", "scores").toArrow())
-    trained = frequent.column("trained").to_numpy()
-    common = lexicon.sparkSession.sparkContext.broadcast((
-        {word: i for i, word in enumerate(frequent.column("word").to_pylist())},
-        np.append(trained > 0, False), np.append(np.log10((trained + 1) / (total + distinct + 1)), 0),
-        np.append(frequent.column("scores").combine_chunks().flatten().to_numpy().reshape(-1, CLASSES), np.zeros((1, CLASSES)), axis=0)))
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over common words, on the first of the rows for a document's other words."""
-        number, known, by_base, by_model = common.value
-        for batch in batches:
-            rows: list[tuple] = []
-            for row, doc_id, text, held, z in zip(*(batch.column(name) for name in ("row", "doc_id", "text", "held_out", "class"))):
-                words = _words((text.as_py() or "").encode())
-                places = np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
-                row, z = row.as_py(), z.as_py()
-                rare = Counter([words[i] for i in np.flatnonzero(places < 0)]) or {b"\n%d" % row: 0}  # a key that no word has
-                sums = (len(words), int(known[places].sum()), float(by_base[places].sum()), float(by_model[places, z].sum()))
-                for word, n in rare.items():
-                    rows.append((row, doc_id.as_py(), held.as_py(), z, *sums, word, n))
-                    sums = (0, 0, 0.0, 0.0)
-                if len(rows) > 50_000:
-                    yield _records(rows)
-                    rows = []
-            yield _records(rows)
-
-    parts = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(partial, _PARTIAL)
-    uses = F.coalesce(F.col("trained"), F.lit(0))
-    summed = (parts.join(scored.select("word", "trained", "scores"), "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(uses > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + F.col("times") * F.log10((uses + 1) / F.lit(float(total + distinct + 1)))).alias("base_score"),
-        F.sum(F.col("score") + F.when(F.col("times") > 0, F.col("times") * F.get("scores", F.col("class"))).otherwise(0.0)).alias("score")))
-    return summed.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
-
-
-def _records(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.binary()}
-    fields = [field.split() for field in _PARTIAL.split(", ")]
-    columns = list(zip(*rows)) or [()] * len(fields)
-    arrays = [pa.array(column, kinds[kind]) for column, (_, kind) in zip(columns, fields)]
-    return pa.RecordBatch.from_arrays([x.cast(pa.string()) if x.type == pa.binary() else x for x in arrays], [name for name, _ in fields])
+    texts = documents.select(F.col("doc_id").cast("long"), "text", held_out(F.col("doc_id")).alias("held_out"))
+    lexicon = written(texts.select("text", "held_out").mapInArrow(_count_words, "word string, trained long, seen long")
+                      .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("seen").alias("seen")), "language_model")
+    everything = lexicon.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (F.col("trained"), (F.col("trained") > 0).cast("long"), F.col("seen"))]).first()
+    total, distinct, seen = map(int, everything)
+    common = lexicon.where(F.col("seen") >= max(MIN_USES, math.ceil(COMMON_SHARE * seen))).toArrow()
+    uses = {name: common.column(name).to_numpy() for name in ("trained", "seen")}
+    rare_uses = total - int(uses["trained"].sum())
+    rare_kinds = distinct - int((uses["trained"] > 0).sum())
+    # The empty word stands for all that are not in the vocabulary.
+    words = [*common.column("word").cast(pa.binary()).to_pylist(), b""]
+    trained = np.append(uses["trained"], rare_uses)
+    often = np.append(uses["seen"], max(1, seen - int(uses["seen"].sum())))
+    order = np.lexsort((np.array(words, object), -often))
+    vocabulary = Vocabulary(trained[order], often[order])
+    base = np.log10((vocabulary.trained + 1) / (total + distinct + 1))
+    numbers = {words[i]: place for place, i in enumerate(order)}
+    base[numbers[b""]] = 0
+    context = lexicon.sparkSession.sparkContext
+    coder = context.broadcast(_Coder(numbers, vocabulary, base, seen // BUCKET_WORDS + 1))
+    shared = context.broadcast(vocabulary)
+
+    coded = written(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(lambda batches: coder.value(batches), _CODED_DDL)
+                    .withColumn("block", F.monotonically_increasing_id()), "language_model")
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(x.as_py(), np.int64)) for x in asked.column("keys")]
+        times = np.concatenate([_unpacked(x.as_py(), np.int32) for x in asked.column("uses")])
+        edges = np.cumsum([len(x) for x in keys])[:-1]
+        distinct_keys, places = np.unique(np.concatenate(keys), return_inverse=True)
+        learned = np.bincount(places, times).astype(np.int64) * (1 - (distinct_keys & 1))
+        scores = log10_probabilities(distinct_keys, learned, shared.value).astype(np.float32)[places]
+        return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"),
+                         "scores": pa.array([_packed(part) for part in np.split(scores, edges)], pa.binary())})
+
+    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        scores = np.concatenate([_unpacked(x.as_py(), np.float32) for x in answers.column("scores")]).astype(np.float64)
+        found = scores[_unpacked(block.column("places")[0].as_py(), np.int32)]
+        return pa.table({"row": block.column("rows").combine_chunks().flatten(),
+                         "score": np.add.reduceat(found, block.column("starts").combine_chunks().flatten().to_numpy())})
+
+    answers = (coded.select("block", F.inline("asked")).groupBy("bucket").applyInArrow(answer, "block long, bucket long, scores binary"))
+    forecast = (coded.select("block", "rows", "starts", "places").groupBy("block").cogroup(answers.groupBy("block"))
+                .applyInArrow(add_up, "row long, score double"))
+    known = F.coalesce(F.col("trained"), F.lit(0))
+    rare = (coded.select(F.inline("rare")).join(lexicon.select("word", "trained"), "word", "left").select(
+        "row", F.when(known > 0, F.col("times")).otherwise(0).alias("n_known"),
+        (F.col("times") * F.log10((known + 1) / F.lit(float(total + distinct + 1)))).alias("base_score"),
+        (F.col("times") * F.log10((known + 1 - F.col("learned")) / F.lit(float(rare_uses + rare_kinds + 1)))).alias("score")))
+    parts = (coded.select(F.inline("texts")).unionByName(rare, allowMissingColumns=True).unionByName(forecast, allowMissingColumns=True)
+             .groupBy("row").agg(*[F.max(x).alias(x) for x in ("doc_id", "held_out")],
+                                 *[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")]))
+    return parts.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
