@@ -56,10 +56,12 @@ class Vocabulary:
         return last << ID_BITS | (scramble(earlier.astype(np.uint64)) % parts[last].astype(np.uint64)).astype(np.int64)
 
 
-def keys_of(words: np.ndarray, start: int, tested: bool) -> np.ndarray:
-    """The keys of a text's words, given by number."""
-    before = np.concatenate(([start, start], words))
-    return ((before[1:-1] << ID_BITS | before[:-2]) << ID_BITS | words) << 1 | int(tested)
+def keys_of(words: np.ndarray, starts: np.ndarray, start: int, tested: bool) -> np.ndarray:
+    """The keys of joined texts' words, given by number; ``starts`` are the places where texts begin."""
+    last, earlier = np.roll(words, 1), np.roll(words, 2)
+    last[starts] = earlier[starts] = start
+    earlier[starts[starts + 1 < len(words)] + 1] = start
+    return ((last << ID_BITS | earlier) << ID_BITS | words) << 1 | int(tested)
 
 
 def followed(nodes: np.ndarray, bits: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

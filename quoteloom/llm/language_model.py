@@ -29,18 +29,17 @@ from quoteloom.llm.words import scramble
 FOLDS, HELD_OUT_FOLD = 7, 2
 COMMON_SHARE = 1 / 1_000_000  # the vocabulary has at most 1 / COMMON_SHARE words
 MIN_USES = 5
-BLOCK_WORDS = 1 << 20
-BUCKET_WORDS = 1 << 22  # there is a bucket of contexts for so many words of the corpus
+BLOCK_WORDS = 1 << 19
+BUCKET_WORDS = 1 << 20  # there is a bucket of contexts for so many words of the corpus
 
 _CODED = pa.schema([
     ("texts", pa.list_(pa.struct([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
                                   ("n_known", pa.int64()), ("base_score", pa.float64())]))),
     ("rare", pa.list_(pa.struct([("row", pa.int64()), ("learned", pa.int32()), ("word", pa.string()), ("times", pa.int64())]))),
-    ("rows", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32())), ("places", pa.binary()),
-    ("asked", pa.list_(pa.struct([("bucket", pa.int64()), ("keys", pa.binary()), ("uses", pa.binary())])))])
+    ("tested", pa.bool_()), ("rows", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32())), ("words", pa.binary())])
 _CODED_DDL = """texts array<struct<row: long, doc_id: long, held_out: boolean, n_tokens: long, n_known: long, base_score: double>>,
-    rare array<struct<row: long, learned: int, word: string, times: long>>, rows array<long>, starts array<int>, places binary,
-    asked array<struct<bucket: long, keys: binary, uses: binary>>"""
+    rare array<struct<row: long, learned: int, word: string, times: long>>,
+    tested boolean, rows array<long>, starts array<int>, words binary"""
 
 
 def held_out(doc_id: Column) -> Column:
@@ -86,61 +85,68 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Coder:
-    """Turns texts into blocks of context keys, and sums up what needs the vocabulary alone."""
+    """Turns texts into blocks of word numbers, and blocks into the contexts they ask for."""
 
     def __init__(self, numbers: dict[bytes, int], vocabulary: Vocabulary, base: np.ndarray, buckets: int):
         self.numbers, self.vocabulary, self.base, self.buckets = numbers, vocabulary, base, buckets
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts as word numbers, with what the vocabulary alone tells of them and their other words.
+
+        A text of more than BLOCK_WORDS words is cut after every so many, and starts anew there.
+        """
         rare_word = self.numbers[b""]
         known = self.vocabulary.trained > 0
         known[rare_word] = False
         for batch in batches:
             for tested in (False, True):
-                texts, rare, keys, size = [], [], [], 0
+                texts, rare, rows, pieces, size = [], [], [], [], 0
                 for row, doc_id, text, held in zip(*(batch.column(name) for name in ("row", "doc_id", "text", "held_out"))):
                     if held.as_py() != tested:
                         continue
                     words = _words((text.as_py() or "").encode())
-                    numbers = np.fromiter(map(self.numbers.get, words, repeat(rare_word)), np.int64, len(words))
+                    numbers = np.fromiter(map(self.numbers.get, words, repeat(rare_word)), np.int32, len(words))
                     row = row.as_py()
                     texts.append((row, doc_id.as_py(), tested, len(words), int(known[numbers].sum()), float(self.base[numbers].sum())))
                     rare += [(row, int(not tested), word.decode(), times)
                              for word, times in Counter([words[i] for i in np.flatnonzero(numbers == rare_word)]).items()]
-                    keys.append(keys_of(numbers, self.vocabulary.start, tested))
-                    size += len(words)
-                    if size >= BLOCK_WORDS:
-                        yield from self._blocks(texts, rare, keys)
-                        texts, rare, keys, size = [], [], [], 0
-                if texts:
-                    yield from self._blocks(texts, rare, keys)
-
-    def _blocks(self, texts: list, rare: list, keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        owners = np.repeat([text[0] for text in texts], [len(x) for x in keys])
-        joined = np.concatenate(keys)
-        for at in range(0, len(joined), BLOCK_WORDS):
-            rows, part = owners[at:at + BLOCK_WORDS], joined[at:at + BLOCK_WORDS]
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            distinct, places, times = np.unique(part, return_inverse=True, return_counts=True)
-            bucket = (scramble(self.vocabulary.contexts(distinct).astype(np.uint64)) % np.uint64(self.buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            rank = np.empty(len(order), np.int32)
-            rank[order] = np.arange(len(order))
-            distinct, times, bucket = distinct[order], times[order].astype(np.int32), bucket[order]
-            edges = [*np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket)]
-            asked = [(int(bucket[a]), _packed(np.diff(distinct[a:b], prepend=0)), _packed(times[a:b])) for a, b in zip(edges, edges[1:])]
-            values = (texts, rare, rows[starts].tolist(), starts.tolist(), _packed(rank[places]), asked)
-            named = [[_named(field.type, value)] for field, value in zip(_CODED, values)]
-            yield pa.RecordBatch.from_arrays([pa.array(value, field.type) for field, value in zip(_CODED, named)], schema=_CODED)
-            texts, rare = [], []
-
-
-def _named(kind: pa.DataType, value: object) -> object:
-    """Tuples as structs, where the type is a list of them."""
-    if pa.types.is_list(kind) and pa.types.is_struct(kind.value_type):
-        names = [field.name for field in kind.value_type]
-        return [dict(zip(names, entry)) for entry in value]
-    return value
+                    for at in range(0, len(numbers), BLOCK_WORDS):
+                        rows.append(row)
+                        pieces.append(numbers[at:at + BLOCK_WORDS])
+                        size += len(pieces[-1])
+                        if size >= BLOCK_WORDS:
+                            yield _block(texts, rare, tested, rows, pieces)
+                            texts, rare, rows, pieces, size = [], [], [], [], 0
+                if pieces:
+                    yield _block(texts, rare, tested, rows, pieces)
+
+    def contexts(self, words: bytes, starts: np.ndarray, tested: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A block's distinct keys in the order of their buckets, these buckets, and the keys of all words."""
+        keys = keys_of(_unpacked(words, np.int32).astype(np.int64), starts, self.vocabulary.start, tested)
+        distinct = np.unique(keys)
+        bucket = (scramble(self.vocabulary.contexts(distinct).astype(np.uint64)) % np.uint64(self.buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        return distinct[order], bucket[order], keys
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each block and bucket, the keys and how often the block has them."""
+        for batch in batches:
+            for block, words, starts, tested in zip(*(batch.column(name) for name in ("block", "words", "starts", "tested"))):
+                distinct, bucket, keys = self.contexts(words.as_py(), starts.values.to_numpy(), tested.as_py())
+                times = np.empty(len(distinct), np.int32)
+                times[np.argsort(distinct)] = np.unique(keys, return_counts=True)[1]
+                edges = [*np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket)]
+                parts = list(zip(edges, edges[1:]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.as_py()] * len(parts), pa.int64()), pa.array(bucket[edges[:-1]]),
+                     pa.array([_packed(np.diff(distinct[a:b], prepend=0)) for a, b in parts], pa.binary()),
+                     pa.array([_packed(times[a:b]) for a, b in parts], pa.binary())], ["block", "bucket", "keys", "uses"])
+
+
+def _block(texts: list, rare: list, tested: bool, rows: list[int], pieces: list[np.ndarray]) -> pa.RecordBatch:
+    sizes = np.array([len(piece) for piece in pieces])
+    values = (texts, rare, tested, rows, np.cumsum(sizes) - sizes, _packed(np.concatenate(pieces)))
+    return pa.RecordBatch.from_arrays([pa.array([value], field.type) for field, value in zip(_CODED, values)], schema=_CODED)
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -171,11 +177,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
     base = np.log10((vocabulary.trained + 1) / (total + distinct + 1))
     numbers = {words[i]: place for place, i in enumerate(order)}
     base[numbers[b""]] = 0
-    context = lexicon.sparkSession.sparkContext
-    coder = context.broadcast(_Coder(numbers, vocabulary, base, seen // BUCKET_WORDS + 1))
-    shared = context.broadcast(vocabulary)
+    coder = lexicon.sparkSession.sparkContext.broadcast(_Coder(numbers, vocabulary, base, seen // BUCKET_WORDS + 1))
 
-    coded = written(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(lambda batches: coder.value(batches), _CODED_DDL)
+    coded = written(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(lambda batches: coder.value.blocks(batches), _CODED_DDL)
                     .withColumn("block", F.monotonically_increasing_id()), "language_model")
 
     def answer(asked: pa.Table) -> pa.Table:
@@ -184,20 +188,23 @@ def score_texts(documents: DataFrame) -> DataFrame:
         edges = np.cumsum([len(x) for x in keys])[:-1]
         distinct_keys, places = np.unique(np.concatenate(keys), return_inverse=True)
         learned = np.bincount(places, times).astype(np.int64) * (1 - (distinct_keys & 1))
-        scores = log10_probabilities(distinct_keys, learned, shared.value).astype(np.float32)[places]
+        scores = log10_probabilities(distinct_keys, learned, coder.value.vocabulary).astype(np.float16)[places]
         return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"),
                          "scores": pa.array([_packed(part) for part in np.split(scores, edges)], pa.binary())})
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
-        scores = np.concatenate([_unpacked(x.as_py(), np.float32) for x in answers.column("scores")]).astype(np.float64)
-        found = scores[_unpacked(block.column("places")[0].as_py(), np.int32)]
-        return pa.table({"row": block.column("rows").combine_chunks().flatten(),
-                         "score": np.add.reduceat(found, block.column("starts").combine_chunks().flatten().to_numpy())})
-
-    answers = (coded.select("block", F.inline("asked")).groupBy("bucket").applyInArrow(answer, "block long, bucket long, scores binary"))
-    forecast = (coded.select("block", "rows", "starts", "places").groupBy("block").cogroup(answers.groupBy("block"))
-                .applyInArrow(add_up, "row long, score double"))
+        scores = np.concatenate([_unpacked(x.as_py(), np.float16) for x in answers.column("scores")]).astype(np.float64)
+        starts = block.column("starts").combine_chunks().flatten().to_numpy()
+        distinct, _, keys = coder.value.contexts(block.column("words")[0].as_py(), starts, block.column("tested")[0].as_py())
+        order = np.argsort(distinct)
+        found = scores[order][np.searchsorted(distinct[order], keys)]
+        return pa.table({"row": block.column("rows").combine_chunks().flatten(), "score": np.add.reduceat(found, starts)})
+
+    blocks = coded.select("block", "tested", "rows", "starts", "words")
+    answers = (blocks.mapInArrow(lambda batches: coder.value.ask(batches), "block long, bucket long, keys binary, uses binary")
+               .groupBy("bucket").applyInArrow(answer, "block long, bucket long, scores binary"))
+    forecast = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, "row long, score double")
     known = F.coalesce(F.col("trained"), F.lit(0))
     rare = (coded.select(F.inline("rare")).join(lexicon.select("word", "trained"), "word", "left").select(
         "row", F.when(known > 0, F.col("times")).otherwise(0).alias("n_known"),
