@@ -6,7 +6,7 @@ import random
 import time
 import tracemalloc
 
-from quoteloom.llm import decontamination, repetition
+from quoteloom.llm import decontamination, language_model, repetition
 
 
 def test_a_word_repeated_millions_of_times_takes_little_memory():
@@ -29,3 +29,11 @@ def test_a_benchmark_item_is_found_at_the_end_of_a_million_words(spark, tmp_path
     found = decontamination.benchmark_matches(spark.read.parquet(str(tmp_path / "documents")), benchmark).collect()
     assert [tuple(row) for row in found] == [(1, 7, 1_000_000, 1.0)]
     assert time.monotonic() - started < 100  # hours if each word's cost grew with the text
+
+
+def test_texts_longer_than_a_block_are_scored_whole(spark):
+    words = language_model.BLOCK_WORDS + 10
+    frame = spark.createDataFrame([(4, "a b " * (words // 2)), (2, "a b"), (3, None)], "doc_id long, text string")
+    found = {row["doc_id"]: row for row in language_model.score_texts(frame).collect()}
+    assert {i: row["n_tokens"] for i, row in found.items()} == {4: words + 1, 2: 3, 3: 1}
+    assert all(row["score"] < 0 for row in found.values()) and found[4]["score"] > found[4]["base_score"]
