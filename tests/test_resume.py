@@ -91,6 +91,24 @@ def test_run_log_has_each_run_once(spark, tables, monkeypatch, before):
     assert table.read().count() - served.count() == found.agg(F.sum("rows_appended")).first()[0] > 0
 
 
+def test_idle_runs_are_planned_and_logged_together(spark, tables, monkeypatch):
+    landings, tickers, served, requests = tables
+    run = new_run_dir(spark, "idle")
+    # Made-up triggers: twenty of one instant, of which only the first finds days to load, and one without an id or a time.
+    at = dt.datetime(2024, 12, 3, 15, tzinfo=dt.timezone.utc)
+    rows = [(number, at, None, None, None, None) for number in range(20)] + [(None, None, None, None, None, None)]
+    requests = spark.createDataFrame(rows, requests.schema)
+    planned = []
+    real = run_log.request_refresh_plans
+    monkeypatch.setattr(run_log, "request_refresh_plans", lambda *args: planned.append(1) or real(*args))
+    served = served.where("date < '2024-12-01'")
+    log = run_log.refresh_run_log(spark, requests, landings, tickers, ServingTable.create(spark, child(run, "serving"), served), run)
+    found = {row["request_id"]: row for row in log.collect()}
+    assert log.count() == 21 and len(planned) == 2
+    assert [number for number, row in found.items() if row["status"] == "pending"] == [0]
+    assert found[0]["rows_appended"] > 0 and found[None]["mark"] == found[0]["mark"] < found[1]["mark"]
+
+
 def test_streaming_refresh_keeps_all_symbols_after_a_stop(spark, tables):
     landings, tickers, served, _ = tables
     run = new_run_dir(spark, "stream")
