@@ -109,6 +109,16 @@ def test_idle_runs_are_planned_and_logged_together(spark, tables, monkeypatch):
     assert found[0]["rows_appended"] > 0 and found[None]["mark"] == found[0]["mark"] < found[1]["mark"]
 
 
+def test_streams_write_a_folder_for_each_month(spark, tables):
+    landings = tables[0]
+    run = new_run_dir(spark, "months")
+    area = child(run, "area")
+    landings.coalesce(1).write.parquet(area)
+    streams.streaming_fetch_health(spark, area, child(run, "calls"), child(run, "hourly"), child(run, "one")).awaitTermination()
+    months = landings.select(F.trunc("fetched_at", "month")).distinct().count()
+    assert len([name for name in os.listdir(child(run, "calls")) if "=" in name]) == months
+
+
 def test_streaming_refresh_keeps_all_symbols_after_a_stop(spark, tables):
     landings, tickers, served, _ = tables
     run = new_run_dir(spark, "stream")
