@@ -110,13 +110,15 @@ def test_idle_runs_are_planned_and_logged_together(spark, tables, monkeypatch):
 
 
 def test_streams_write_a_folder_for_each_month(spark, tables):
-    landings = tables[0]
+    landings, tickers, served, _ = tables
     run = new_run_dir(spark, "months")
-    area = child(run, "area")
+    area, work = child(run, "area"), child(run, "work")
     landings.coalesce(1).write.parquet(area)
     streams.streaming_fetch_health(spark, area, child(run, "calls"), child(run, "hourly"), child(run, "one")).awaitTermination()
+    streams.streaming_refresh(spark, area, served, tickers, work, child(run, "two")).awaitTermination()
     months = landings.select(F.trunc("fetched_at", "month")).distinct().count()
-    assert len([name for name in os.listdir(child(run, "calls")) if "=" in name]) == months
+    for table in (child(run, "calls"), child(work, "facts"), child(work, "landings")):
+        assert len([name for name in os.listdir(table) if "=" in name]) == months
 
 
 def test_streaming_refresh_keeps_all_symbols_after_a_stop(spark, tables):
