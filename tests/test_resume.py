@@ -109,6 +109,17 @@ def test_idle_runs_are_planned_and_logged_together(spark, tables, monkeypatch):
     assert found[0]["rows_appended"] > 0 and found[None]["mark"] == found[0]["mark"] < found[1]["mark"]
 
 
+def test_backfill_steps_read_each_day_once(spark, tables):
+    landings, tickers, _, _ = tables
+    run, as_of = new_run_dir(spark, "backfill"), dt.datetime(2024, 11, 30, 15, tzinfo=dt.timezone.utc)
+    etl.monthly_backfill(spark, landings, tickers, ServingTable.create(spark, child(run, "serving")), dt.date(2024, 10, 31), as_of, run)
+    facts = spark.read.parquet(child(run, "newest_facts"))
+    bars = facts.where(F.col("date").isNotNull())
+    assert bars.count() == bars.select("symbol", "date").distinct().count() > 0
+    seen = landings.where(F.col("fetched_at") <= F.lit(as_of)).select("landing_id").distinct()
+    assert same(facts.where(F.col("date").isNull()).select("landing_id"), seen)
+
+
 def test_streams_write_a_folder_for_each_month(spark, tables):
     landings, tickers, served, _ = tables
     run = new_run_dir(spark, "months")
