@@ -80,21 +80,38 @@ class BarStore:
         bars = self.bars(first=after + dt.timedelta(days=1)).drop("month").withColumns({"usable": F.lit(True), "reason": F.lit(None).cast("string")})
         return bars.unionByName(self.landings().drop("landed_at", "landed_month"), allowMissingColumns=True)
 
+    def _days(self) -> DataFrame:
+        """Each symbol's days with their first fetch and whether any value ever changed."""
+        revised = F.lit(False)
+        for m in MEASURES:
+            revised |= ~F.min(m).eqNullSafe(F.max(m)) | ~F.count(m).isin(0, F.count(F.lit(1)))
+        return self.bars().groupBy("symbol", "date").agg(
+            F.min("fetched_at").alias("valid_from"), revised.alias("revised"), *[F.min(m).alias(m) for m in MEASURES])
+
+    def revised_bars(self) -> DataFrame:
+        """All fetches of the bars whose values changed at least once."""
+        keys = self._days().where("revised").select(F.col("symbol").alias("_symbol"), F.col("date").alias("_date"))
+        return self.bars().join(
+            keys, F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.col("date") == F.col("_date")), "left_semi")
+
     def history(self) -> DataFrame:
         """Every version of each vendor bar with the time over which it was the latest.
 
         A bar holds from the fetch that brought it until a later fetch brings
         other values.  Of several landings fetched at one instant the one with
-        the greatest id counts.
+        the greatest id counts.  Most bars never change; their fetches are
+        combined where they are read, and only revised bars are put in order.
         """
-        fetched = self.bars().withColumn("rank", newest_first_rank()).groupBy("symbol", "date", "fetched_at").agg(
+        steady = self._days().where(~F.col("revised")).select(
+            "symbol", "date", "valid_from", F.lit(None).cast("timestamp").alias("valid_to"), *MEASURES)
+        fetched = self.revised_bars().withColumn("rank", newest_first_rank()).groupBy("symbol", "date", "fetched_at").agg(
             *[F.max_by(m, "rank").alias(m) for m in MEASURES])
         versions = Window.partitionBy("symbol", "date").orderBy("fetched_at")
         values = F.struct(*MEASURES)
         changed = (fetched.withColumn("before", F.lag(values).over(versions))
                    .where(F.col("before").isNull() | ~values.eqNullSafe(F.col("before"))))
-        return changed.select("symbol", "date", F.col("fetched_at").alias("valid_from"),
-                              F.lead("fetched_at").over(versions).alias("valid_to"), *MEASURES)
+        return steady.unionByName(changed.select(
+            "symbol", "date", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(versions).alias("valid_to"), *MEASURES))
 
 
 def vendor_bar_history(store: BarStore, landings: DataFrame) -> DataFrame:

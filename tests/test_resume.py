@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteloom import session
 from quoteloom.plans import etl, run_log
-from quoteloom.plans.bar_store import BarStore, kept_refresh, vendor_bar_history
+from quoteloom.plans.bar_store import _BARS, BarStore, kept_refresh, vendor_bar_history
 from quoteloom.operators.health import ingest_landings
 from quoteloom.operators.landings import latest_vendor_bars, quarantine_payloads
 from quoteloom.session import child, new_run_dir
@@ -188,6 +188,21 @@ def test_bar_history_gives_every_past_state(spark, tables):
     assert same(store.rejects(), quarantine_payloads(landings))
 
 
+def test_bar_history_orders_only_bars_with_several_versions(spark):
+    """Closes made up for the test, fetched an hour apart: one that never changes, one that is revised back, one unknown at first."""
+    store = BarStore(spark, child(new_run_dir(spark, "store"), "store"))
+    closes = {"STEADY": [1.0, 1.0, 1.0, 1.0], "BACK": [1.0, 2.0, 2.0, 1.0], "LATER": [None, None, 3.0, 3.0], "NEVER": [None] * 4}
+    hours = [dt.datetime(2024, 3, 1, hour, tzinfo=dt.timezone.utc) for hour in range(4)]
+    rows = [(4 * k + i, symbol, hours[i], dt.date(2024, 2, 29), 5.0, 5.0, 5.0, close, 9.0, dt.date(2024, 2, 1))
+            for k, (symbol, values) in enumerate(closes.items()) for i, close in enumerate(values)]
+    spark.createDataFrame(rows, _BARS).write.partitionBy("month").parquet(child(store.path, "bars"))
+    assert {row[0] for row in store.revised_bars().select("symbol").distinct().collect()} == {"BACK", "LATER"}
+    found = store.history().select("symbol", F.hour("valid_from"), F.hour("valid_to"), "close").collect()
+    assert sorted(map(tuple, found), key=lambda row: row[:2]) == [
+        ("BACK", 0, 1, 1.0), ("BACK", 1, 3, 2.0), ("BACK", 3, None, 1.0), ("LATER", 0, 2, None), ("LATER", 2, None, 3.0),
+        ("NEVER", 0, None, None), ("STEADY", 0, None, 1.0)]
+
+
 @pytest.mark.parametrize("corrected", [False, True])
 def test_daily_jobs_parse_only_landings_new_to_the_store(spark, tables, corrected):
     landings, tickers, served, _ = tables
