@@ -12,7 +12,9 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from quoteloom.functions.payloads import plain_pieces
 from quoteloom.operators.landings import parse_payloads, payload_bars
 from quoteloom.schemas import LANDING_SCHEMA
 
@@ -111,3 +113,28 @@ def test_verdicts_and_bars_match_plain_python(spark, rows):
             assert bars.get(i, {}) == expected_bars(b)
         else:
             assert i not in bars
+
+
+def test_plain_bodies_and_others_give_the_same_bars(spark):
+    """Bodies made up for the test: one series as the vendor writes it, with its fields in another order, and damaged."""
+    names = ["1. open", "2. high", "3. low", "4. close", "5. volume"]
+    series = {f"{2000 + i // 300}-{i // 30 % 10 + 1:02}-{i % 30 + 1:02}": {name: f"{i}.{k}" for k, name in enumerate(names)}
+              for i in range(3000)}  # with days that no calendar has
+    series["2001-01-02"] |= {"1. open": "NaN", "5. volume": "-1e3"}
+    turned = {day: dict(reversed(fields.items())) for day, fields in series.items()}
+    plain, other = (json.dumps({"Meta Data": {"2. Symbol": "AAA"}, "Time Series (Daily)": x}) for x in (series, turned))
+    empty = json.dumps({"Meta Data": {"2. Symbol": "AAA"}, "Time Series (Daily)": {}}, indent=2)
+    bodies = [plain, other, json.dumps(json.loads(plain), indent=4), empty,
+              plain[:-3] + ",}}", plain + "}", plain.replace("},", "}", 2), plain.replace('"7.0"', '"7.0x"')]
+    at = dt.datetime(2024, 1, 1)
+    landings = spark.createDataFrame([(i, "AAA", at, at, 200, "full", body) for i, body in enumerate(bodies)], LANDING_SCHEMA)
+    assert [row[0] for row in landings.select(plain_pieces(F.col("body")).isNotNull()).collect()] == [True, False, True, True] + [False] * 4
+
+    found = {row["landing_id"]: tuple(row)[1:] for row in parse_payloads(landings).collect()}
+    assert [found[i][2:4] for i in range(8)] == [(None, 3000)] * 3 + [(None, 0)] + [("malformed_json", None)] * 3 + [("bad_number", 3000)]
+    assert all(found[i][4] == "AAA" for i in range(4))
+    bars = {i: [] for i in range(8)}
+    for row in payload_bars(landings).orderBy("date").collect():
+        bars[row["landing_id"]].append(tuple(row)[3:])
+    assert bars[0] == bars[1] == bars[2] and 2900 < len(bars[0]) < 3000
+    assert not any(bars[i] for i in range(3, 8))
